@@ -338,6 +338,84 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded(profile.box_stats(read_entries(spark, data_dir), schemas.MEASURE_COLUMNS))
 
 
+# --- posts, search and sentiment --------------------------------------------------------
+
+def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compound lexicon sentiment of every distinct post text."""
+    from podium.operators.sentiment import distinct_texts, score_texts
+
+    posts = read_table(spark, data_dir, "posts")
+    scored = score_texts(distinct_texts(posts), read_table(spark, data_dir, "sentiment_lexicon"))
+    return rounded(scored.select("text", "compound"))
+
+
+def match_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each (post, topic) pair where the post meets the topic's rule."""
+    from podium.operators.search import match_topics as match
+
+    return match(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "topic_rules")).select(
+        "post_id", "topic")
+
+
+def latest_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest matching posts each daily run of each topic would fetch."""
+    from podium.operators.search import latest_per_run as latest
+    from podium.operators.search import match_topics as match
+    from podium.plans.sentiment import RUN_END, RUN_START
+
+    rules = read_table(spark, data_dir, "topic_rules")
+    return latest(match(read_table(spark, data_dir, "posts"), rules), rules, RUN_START, RUN_END)
+
+
+def _daily(spark: SparkSession, data_dir: str, dedupe: bool, out_dir: str | None) -> DataFrame:
+    from podium.plans.sentiment import daily_sentiment as run
+
+    out_dir = out_dir or output_dir(spark, "daily_sentiment")
+    series = run(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "topic_rules"),
+                 read_table(spark, data_dir, "sentiment_lexicon"), out_dir, dedupe=dedupe)
+    return rounded(series)
+
+
+def daily_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backfilled daily job: log each run's hits and record each topic's all-time mean."""
+    return _daily(spark, data_dir, False, out_dir)
+
+
+def daily_sentiment_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """As :func:`daily_sentiment` with each post logged only at the first run that fetched it."""
+    return _daily(spark, data_dir, True, out_dir)
+
+
+def scores_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The daily score series with one column per topic, written one partition per run date."""
+    from podium.plans.sentiment import scores_wide as widen
+    from podium.sources.files import write_scores
+
+    out_dir = out_dir or output_dir(spark, "scores_wide")
+    rules = read_table(spark, data_dir, "topic_rules")
+    series = _daily(spark, data_dir, False, f"{out_dir}/daily")
+    # The topic names become column names, so they are read from the small rule table.
+    topics = sorted(r["topic"] for r in rules.select("topic").distinct().collect())
+    write_scores(widen(series, topics), f"{out_dir}/wide")
+    return spark.read.parquet(f"{out_dir}/wide").select("run_date", *topics)
+
+
+def scan_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved search pages flattened into one row per hit."""
+    from podium.sources.files import scan_search_pages as scan
+    from podium.sources.tables import table_path
+
+    return scan(spark, table_path(data_dir, "post_pages"))
+
+
+def average_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's mean compound over every hit of its saved pages."""
+    from podium.plans.sentiment import average_sentiment_of_pages
+
+    return rounded(average_sentiment_of_pages(read_table(spark, data_dir, "post_pages"),
+                                              read_table(spark, data_dir, "sentiment_lexicon")))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "schemas", "entry_plans", "medal_plans", "q",
     "read_entries", "read_table", "annotations", "rounded", "DOUBLE_PLACES", "profile", "output_dir"}]
