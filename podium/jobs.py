@@ -416,6 +416,42 @@ def average_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
                                               read_table(spark, data_dir, "sentiment_lexicon")))
 
 
+# --- batch job --------------------------------------------------------------------------
+
+def games_results_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the batch job (four CSV outputs) and return the featured entries."""
+    from podium.plans.etl import run_games_etl
+
+    out_dir = out_dir or output_dir(spark, "games_results_etl")
+    outputs = run_games_etl(read_table(spark, data_dir, "athlete_events"), read_table(spark, data_dir, "noc_regions"),
+                            read_table(spark, data_dir, "medal_standings"), out_dir)
+    return rounded(outputs.featured_rows)
+
+
+# --- streaming --------------------------------------------------------------------------
+
+def stream_ingest_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the saved pages into the post log (partitioned by topic and run date), exactly
+    once per page, and return the whole log."""
+    from podium.sources.tables import table_path
+    from podium.streaming.ingest import ingest_pages
+
+    out_dir = out_dir or output_dir(spark, "stream_ingest_pages")
+    return ingest_pages(spark, table_path(data_dir, "post_pages"), f"{out_dir}/log", f"{out_dir}/checkpoint")
+
+
+def stream_running_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the saved pages and keep every topic's all-time mean per run date."""
+    from podium.sources.tables import table_path
+    from podium.streaming.running import running_sentiment
+
+    out_dir = out_dir or output_dir(spark, "stream_running_sentiment")
+    series = running_sentiment(
+        spark, table_path(data_dir, "post_pages"), read_table(spark, data_dir, "sentiment_lexicon"),
+        read_table(spark, data_dir, "topic_rules"), out_dir, f"{out_dir}/checkpoint")
+    return rounded(series)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "schemas", "entry_plans", "medal_plans", "q",
     "read_entries", "read_table", "annotations", "rounded", "DOUBLE_PLACES", "profile", "output_dir"}]
