@@ -12,9 +12,10 @@ from conftest import assert_same_rows, data_dir, duck
 SQL = reference_sql()
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, name):
-    folder = data_dir("sf0.001")
+def test_matches_reference_sql(spark, name, scale):
+    folder = data_dir(scale)
     df = getattr(jobs, name)(spark, folder)
     expected = duck(folder).execute(SQL[name]).fetchall()
     actual = df.collect()
