@@ -116,7 +116,7 @@ def _quantiles_by_slices(
                .select(*keys, "n", F.col("_t._name").alias("_name"),
                        (F.lit(1.0) + F.col("_t._q") * (F.col("n") - 1)).alias("_pos")))
     targets = targets.withColumn(
-        "_rank", F.explode(F.array_distinct(F.array(F.floor("_pos"), F.ceil("_pos")))).cast("bigint"))
+        "_rank", F.explode(F.array_distinct(F.array(F.floor("_pos").cast("bigint"), F.ceil("_pos").cast("bigint")))))
     located = join_null_safe(
         targets, slices.select(*keys, "_slice", "_start", "_end"), keys,
         extra=lambda l, r: (l["_rank"] > r["_start"]) & (l["_rank"] <= r["_end"]),
