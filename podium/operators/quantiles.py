@@ -27,7 +27,7 @@ from podium.operators.lookup import join_null_safe, materialize
 from podium.session import shuffle_partitions
 
 #: Distinct values a single group may hold before the range-sliced path is used instead.
-MAX_GROUP_VALUES = 2_000_000
+MAX_GROUP_VALUES = 1_000_000
 
 _ALL = "_all_rows"
 
