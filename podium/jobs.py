@@ -72,6 +72,11 @@ def medal_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return medal_plans.medal_regions(read_entries(spark, data_dir), read_table(spark, data_dir, "noc_regions"))
 
 
+def region_medal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medal rows per region (through the committee-code lookup) and the codes behind them."""
+    return medal_plans.region_medal_totals(read_entries(spark, data_dir), read_table(spark, data_dir, "noc_regions"))
+
+
 def _integrate(spark: SparkSession, data_dir: str, keep_year: bool) -> DataFrame:
     return medal_plans.integrate_medals(
         read_entries(spark, data_dir),
@@ -388,15 +393,14 @@ def daily_sentiment_dedup(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def scores_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily score series with one column per topic, written one partition per run date."""
-    from podium.plans.sentiment import scores_wide as widen
-    from podium.sources.files import write_scores
+    from podium.plans.sentiment import append_scores
 
     out_dir = out_dir or output_dir(spark, "scores_wide")
     rules = read_table(spark, data_dir, "topic_rules")
     series = _daily(spark, data_dir, False, f"{out_dir}/daily")
     # The topic names become column names, so they are read from the small rule table.
     topics = sorted(r["topic"] for r in rules.select("topic").distinct().collect())
-    write_scores(widen(series, topics), f"{out_dir}/wide")
+    append_scores(series, f"{out_dir}/wide", topics)
     return spark.read.parquet(f"{out_dir}/wide").select("run_date", *topics)
 
 

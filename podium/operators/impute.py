@@ -82,7 +82,7 @@ def fill_cascade(
     for s in [*stats.values(), *overall.values()]:
         if s not in _STATS:
             raise ValueError(f"unknown statistic {s!r}; use one of {_STATS}")
-    finest = list(levels[0][1])
+    finest = list(levels[0][1]) if levels else []
     for name, keys in levels:
         if not set(keys) <= set(finest):
             raise ValueError(f"level {name!r} keys must be a subset of {finest}")
@@ -157,3 +157,18 @@ def fill_cascade(
               .select(F.col("_col").alias("column_name"), "stage",
                       F.coalesce(F.col("missing"), F.lit(0)).cast("bigint").alias("missing")))
     return FillResult(filled=filled, audit=report)
+
+
+def fill_group_median(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
+    """Fill missing ``col`` with the median of its group; a group without values stays missing."""
+    return fill_cascade(df, {col: "median"}, [("group", list(keys))]).filled
+
+
+def fill_group_mean(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
+    """Fill missing ``col`` with the mean of its group; a group without values stays missing."""
+    return fill_cascade(df, {col: "mean"}, [("group", list(keys))]).filled
+
+
+def fill_global_median(df: DataFrame, col: str) -> DataFrame:
+    """Fill missing ``col`` with the median of all present values."""
+    return fill_cascade(df, {}, [], overall={col: "median"}).filled

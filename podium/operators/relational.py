@@ -176,6 +176,19 @@ def category_tally(
     return df.groupBy(*keys).agg(*aggs)
 
 
+def cumulative_mean(df: DataFrame, keys: Sequence[str], order: str, col: str, name: str = "mean") -> DataFrame:
+    """For each key and ``order`` value, the mean of all rows up to and including it.
+
+    Rows are first reduced to a sum and count per (keys, order) with partial aggregation;
+    the running sums then run over that per-key series only, never over raw rows.
+    """
+    daily = df.groupBy(*keys, order).agg(F.sum(col).alias("_sum"), F.count(col).alias("_n"))
+    upto = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.select(*keys, order, F.sum("_sum").over(upto).alias("_s"), F.sum("_n").over(upto).alias("records"))
+    return running.select(*keys, order, "records",
+                          F.when(F.col("records") > 0, F.col("_s") / F.col("records")).alias(name))
+
+
 # --- sorts and limits --------------------------------------------------------------------
 
 def sort_rows(df: DataFrame, by: str, tiebreak: Sequence[str] = (), ascending: bool = False) -> DataFrame:

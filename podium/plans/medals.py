@@ -36,6 +36,17 @@ def medal_regions(entries: DataFrame, regions: DataFrame) -> DataFrame:
         "team", "noc", "year", "medal", "region")
 
 
+def region_medal_totals(entries: DataFrame, regions: DataFrame) -> DataFrame:
+    """Gold, silver, bronze and total medal rows per region, with the number of committee
+    codes that won them. Only codes in ``regions`` with a region name count; several codes
+    can share a region, so this is the regional view of :func:`medal_tally`."""
+    regional = medal_regions(entries, regions).where(F.col("region").isNotNull())
+    aggs = [F.count_if(F.col("medal") == F.lit(m)).cast("bigint").alias(m.lower()) for m in MEDALS]
+    return (regional.groupBy("region")
+            .agg(*aggs, F.count(F.lit(1)).alias("total"), F.count_distinct("noc").cast("bigint").alias("codes"))
+            .orderBy(F.desc("total"), F.asc("region")))
+
+
 def integrate_medals(
     entries: DataFrame,
     regions: DataFrame,

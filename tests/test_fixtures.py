@@ -165,3 +165,31 @@ def test_outliers_listed_under_each_rule(fixture_entries):
     rows = q.outlier_entries(fixture_entries).collect()
     assert sorted(r["rule"] for r in rows if r["name"] == "Sam") == ["height_gt_200", "height_lt_140", "weight_gt_175"]
     assert [r["name"] for r in rows if r["rule"] == "age_gt_40"] == ["Eve"]
+
+
+def test_single_level_fills(fixture_entries):
+    from podium.operators.impute import fill_global_median, fill_group_mean, fill_group_median
+
+    by_median = by_entry(fill_group_median(fixture_entries, "weight", ["sex", "sport"]))
+    by_mean = by_entry(fill_group_mean(fixture_entries, "height", ["sex", "sport"]))
+    overall = by_entry(fill_global_median(fixture_entries, "age"))
+    assert by_median[3]["weight"] == 55.0 and by_median[5]["weight"] is None
+    assert by_mean[3]["height"] == 165.0 and by_mean[5]["height"] is None
+    assert overall[3]["age"] == 24.0 and overall[1]["age"] == 20.0
+
+
+def test_cumulative_mean_and_recent_filter(spark):
+    import datetime as dt
+
+    from podium.operators.relational import cumulative_mean
+    from podium.operators.search import filter_recent
+
+    rows = [("t", dt.date(2021, 7, 1), 0.6), ("t", dt.date(2021, 7, 2), 0.6), ("t", dt.date(2021, 7, 2), 0.0)]
+    df = spark.createDataFrame(rows, "topic string, d date, v double")
+    got = [(r["records"], round(r["mean"], 6)) for r in cumulative_mean(df, ["topic"], "d", "v").orderBy("d").collect()]
+    assert got == [(1, 0.6), (3, 0.4)]
+    posts = spark.createDataFrame(
+        [("a", dt.datetime(2021, 7, 1, 23, 59)), ("b", dt.datetime(2021, 7, 2, 0, 0)), ("c", dt.datetime(2021, 6, 25, 0, 0)),
+         ("d", dt.datetime(2021, 6, 24, 23, 59))], "post_id string, created_at timestamp")
+    kept = sorted(r["post_id"] for r in filter_recent(posts, dt.datetime(2021, 7, 2), 7).collect())
+    assert kept == ["a", "c"]
