@@ -21,42 +21,51 @@ Plan shape, whatever the table size:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.lookup import attach, join_null_safe, materialize
-from podium.operators.quantiles import exact_quantiles
+from podium.operators.lookup import MAX_BROADCAST_ROWS, attach, join_null_safe, materialize
+from podium.operators.quantiles import MAX_GROUP_VALUES, exact_quantiles
 
 _STATS = ("median", "mean")
 
 
-@dataclass
 class FillResult:
     """Output of :func:`fill_cascade`."""
 
-    #: The input rows with missing values filled; same columns and row count.
-    filled: DataFrame
-    #: ``column_name, stage, missing``: missing rows per column before filling (stage ``raw``)
-    #: and after each stage.
-    audit: DataFrame
+    def __init__(self, filled: DataFrame, audit_builder):
+        #: The input rows with missing values filled; same columns and row count.
+        self.filled = filled
+        self._audit_builder = audit_builder
+        self._audit: DataFrame | None = None
+
+    @property
+    def audit(self) -> DataFrame:
+        """``column_name, stage, missing``: missing rows per column before filling (stage
+        ``raw``) and after each stage. Built on first use only."""
+        if self._audit is None:
+            self._audit = self._audit_builder()
+        return self._audit
 
 
 def _level_stat(dist: DataFrame, keys: Sequence[str], stats: Mapping[str, str], widest: int) -> DataFrame:
     """Statistic per (keys, column) over a weighted value distribution; null keys dropped."""
     keyed = dist.dropna(subset=list(keys)) if keys else dist
-    parts = []
     medians = [c for c, s in stats.items() if s == "median"]
-    means = [c for c, s in stats.items() if s == "mean"]
+    mean = F.sum(F.col("_val") * F.col("_w")) / F.sum("_w")
+    if widest <= MAX_GROUP_VALUES:
+        # Every group's distinct values are bounded: medians and means in one aggregate.
+        return keyed.groupBy(*keys, "_col").agg(
+            F.when(F.col("_col").isin(medians), F.percentile("_val", 0.5, F.col("_w"))).otherwise(mean).alias("_stat"))
+    parts = []
     if medians:
         q = exact_quantiles(keyed.where(F.col("_col").isin(medians)), [*keys, "_col"], "_val", {"_stat": 0.5},
                             weight="_w", widest=widest)
         parts.append(q.select(*keys, "_col", "_stat"))
+    means = [c for c, s in stats.items() if s == "mean"]
     if means:
-        m = (keyed.where(F.col("_col").isin(means)).groupBy(*keys, "_col")
-             .agg((F.sum(F.col("_val") * F.col("_w")) / F.sum("_w")).alias("_stat")))
-        parts.append(m)
+        parts.append(keyed.where(F.col("_col").isin(means)).groupBy(*keys, "_col").agg(mean.alias("_stat")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -90,29 +99,39 @@ def fill_cascade(
 
     long = (df.select(*finest, *[F.col(c).cast("double").alias(c) for c in cols])
             .unpivot(finest, cols, "_col", "_val"))
-    hist = materialize(long.groupBy(*finest, "_col", "_val").agg(F.count(F.lit(1)).alias("_w")))
+    hist = materialize(long.groupBy(*finest, "_col", "_val").agg(F.count(F.lit(1)).alias("_w")), "histogram")
+    # Every table below derives from the histogram, so its row count (read from the stored
+    # files' footers) bounds them all: within the broadcast limit they are joined map-side,
+    # and it also bounds the distinct values of any group at any level (plus one fill value
+    # per level).
+    hist_rows = hist.count()
+    small = hist_rows <= MAX_BROADCAST_ROWS
+    if small:
+        widest = hist_rows + len(levels)
+    else:
+        widest = hist.groupBy("_col").agg(F.countDistinct("_val").alias("d")).agg(F.max("d")).first()[0] or 0
+        widest += len(levels)
+
+    def side(d: DataFrame) -> DataFrame:
+        return F.broadcast(d) if small else d
+
     present = hist.where(F.col("_val").isNotNull())
-    # Distinct values per column bound the distinct values of every group at every level, so
-    # one measurement decides how all the medians below are computed.
-    widest = present.groupBy("_col").agg(F.countDistinct("_val").alias("d")).agg(F.max("d")).first()[0] or 0
-    # Each fill value enters the distribution once per level, so allow for those too.
-    widest += len(levels)
-    miss = hist.where(F.col("_val").isNull()).select(*finest, "_col", F.col("_w").alias("_m"))
-
-    audit = [miss.groupBy("_col").agg(F.sum("_m").alias("missing")).withColumn("stage", F.lit("raw"))]
+    miss0 = hist.where(F.col("_val").isNull()).select(*finest, "_col", F.col("_w").alias("_m"))
+    miss = miss0
+    misses = [("raw", miss0)]
     dist = present.where(F.col("_col").isin(list(stats)))
     fills = []
-    for stage, keys in levels:
+    for stage, keys in levels if stats else []:
         keys = list(keys)
         stat = _level_stat(dist, keys, stats, widest)
-        got = miss.join(stat, [*keys, "_col"], "inner").where(F.col("_stat").isNotNull())
+        got = miss.join(side(stat), [*keys, "_col"], "inner").where(F.col("_stat").isNotNull())
         fills.append(got.select(*finest, "_col", F.col("_stat").alias("_fill")))
         dist = dist.unionByName(got.select(*finest, "_col", F.col("_stat").alias("_val"), F.col("_m").alias("_w")))
-        miss = join_null_safe(miss, got.select(*finest, "_col"), [*finest, "_col"], "left_anti")
-        audit.append(miss.groupBy("_col").agg(F.sum("_m").alias("missing")).withColumn("stage", F.lit(stage)))
+        miss = join_null_safe(miss, side(got.select(*finest, "_col")), [*finest, "_col"], "left_anti")
+        misses.append((stage, miss))
 
     filled = df
-    if stats:
+    if fills:
         fill_all = fills[0]
         for f in fills[1:]:
             fill_all = fill_all.unionByName(f)
@@ -122,8 +141,8 @@ def fill_cascade(
         filled = filled.withColumns({c: F.coalesce(F.col(c), F.col(f"_fill_{c}")) for c in stats})
         filled = filled.drop(*[f"_fill_{c}" for c in stats])
 
+    over_vals: dict[str, float | None] = {}
     if overall:
-        over_vals = {}
         over_present = present.where(F.col("_col").isin(list(overall)))
         med = [c for c, s in overall.items() if s == "median"]
         mean = [c for c, s in overall.items() if s == "mean"]
@@ -139,24 +158,27 @@ def fill_cascade(
         filled = filled.withColumns({
             c: F.coalesce(F.col(c), F.lit(over_vals.get(c)).cast("double")) for c in overall
         })
-        last = miss.groupBy("_col").agg(F.sum("_m").alias("missing"))
-        last = last.withColumn(
-            "missing",
-            F.when(F.col("_col").isin([c for c in overall if over_vals.get(c) is not None]), F.lit(0).cast("bigint"))
-            .otherwise(F.col("missing")),
-        )
-        audit.append(last.withColumn("stage", F.lit(overall_stage)))
-
-    report = audit[0]
-    for a in audit[1:]:
-        report = report.unionByName(a)
-    stages = ["raw", *[n for n, _ in levels], *([overall_stage] if overall else [])]
-    grid = (hist.select("_col").distinct()
-            .withColumn("stage", F.explode(F.array(*[F.lit(s) for s in stages]))))
-    report = (grid.join(report, ["_col", "stage"], "left")
-              .select(F.col("_col").alias("column_name"), "stage",
-                      F.coalesce(F.col("missing"), F.lit(0)).cast("bigint").alias("missing")))
-    return FillResult(filled=filled, audit=report)
+
+    def audit() -> DataFrame:
+        parts = [m.groupBy("_col").agg(F.sum("_m").alias("missing")).withColumn("stage", F.lit(stage))
+                 for stage, m in misses]
+        if overall:
+            done = [c for c in overall if over_vals.get(c) is not None]
+            last = miss.groupBy("_col").agg(F.sum("_m").alias("missing"))
+            last = last.withColumn(
+                "missing", F.when(F.col("_col").isin(done), F.lit(0).cast("bigint")).otherwise(F.col("missing")))
+            parts.append(last.withColumn("stage", F.lit(overall_stage)))
+        report = parts[0]
+        for a in parts[1:]:
+            report = report.unionByName(a)
+        stages = ["raw", *[n for n, _ in (levels if stats else [])], *([overall_stage] if overall else [])]
+        grid = (hist.select("_col").distinct()
+                .withColumn("stage", F.explode(F.array(*[F.lit(s) for s in stages]))))
+        return (grid.join(report, ["_col", "stage"], "left")
+                .select(F.col("_col").alias("column_name"), "stage",
+                        F.coalesce(F.col("missing"), F.lit(0)).cast("bigint").alias("missing")))
+
+    return FillResult(filled, audit)
 
 
 def fill_group_median(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
