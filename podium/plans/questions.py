@@ -171,13 +171,13 @@ def top_athletes(entries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` first distinct (name, all_time_total, team) triples by total, name, team.
 
     Only the ``k`` best names can place (each name gives at least one triple), so the teams
-    are looked up for those names alone: a bounded broadcast semi-join instead of a distinct
-    over every (name, team) pair joined to every total.
+    are looked up for those names alone: a join with a broadcast table of at most ``k`` rows
+    instead of a distinct over every (name, team) pair joined to every total.
     """
     best = top_athletes_by_name(entries, k)
-    teams = entries.select("name", "team").join(F.broadcast(best.select("name")), "name", "left_semi").distinct()
-    return (teams.join(F.broadcast(best), "name", "inner")
-            .select("name", "all_time_total", "team")
+    # ``best`` is used once, so the per-name aggregate over every entry runs once.
+    return (entries.select("name", "team").join(F.broadcast(best), "name", "inner")
+            .select("name", "all_time_total", "team").distinct()
             .orderBy(F.desc("all_time_total"), F.asc("name"), F.asc("team")).limit(k))
 
 
