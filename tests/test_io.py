@@ -109,3 +109,8 @@ def test_batch_job_writes_four_csv_outputs(spark, scratch_dir):
     assert counts["integrated"] == jobs.integrate_medals(spark, folder).count()
     header = spark.read.option("header", True).csv(f"{scratch_dir}/featured").columns
     assert header == schemas.ENTRY_COLUMNS + ["bmi", "all_time_total"]
+    # The CSV holds exactly the featured rows (full precision, nulls kept).
+    back = files.scan_csv(spark, f"{scratch_dir}/featured", schemas.FEATURED, null_value="")
+    returned = sorted(map(repr, jobs.games_results_etl(spark, folder, f"{scratch_dir}/again").collect()))
+    rounded_back = sorted(map(repr, jobs.rounded(back).collect()))
+    assert len(rounded_back) == n and rounded_back == returned

@@ -157,6 +157,10 @@ def test_scores_wide_has_a_column_per_topic(spark, scratch_dir):
     assert wide.columns == ["run_date", *topics]
     assert wide.count() == (dt.date(2022, 1, 1) - dt.date(2021, 7, 2)).days + 1
     assert wide.select(F.count_distinct("run_date")).first()[0] == wide.count()
+    daily = {(r["topic"], r["run_date"]): r["score"] for r in jobs.daily_sentiment(spark, folder, f"{scratch_dir}/d").collect()}
+    for row in wide.collect():
+        for t in topics:
+            assert row[t] == daily[(t, row["run_date"])]
 
 
 def test_average_sentiment_over_pages(spark):
