@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import is_missing
-from podium.operators.lookup import join_null_safe, materialize
+from podium.operators.lookup import MAX_BROADCAST_ROWS, join_null_safe, materialize
 from podium.session import shuffle_partitions
 
 #: Distinct values a single group may hold before the range-sliced path is used instead.
@@ -110,6 +110,13 @@ def _quantiles_by_slices(
         .withColumn("_start", F.col("_end") - F.col("_sn"))
         .withColumn("n", F.sum("_sn").over(Window.partitionBy(*keys)))
     )
+    # The slice table has at most (slices + groups) rows and bounds every lookup derived from
+    # it; counted from its footers, it decides whether those lookups go out as broadcasts.
+    bounded = slices.count() * max(2, 2 * len(probs)) <= MAX_BROADCAST_ROWS
+
+    def side(d: DataFrame) -> DataFrame:
+        return F.broadcast(d) if bounded else d
+
     wanted = F.array(*[F.struct(F.lit(name).alias("_name"), F.lit(float(q)).alias("_q")) for name, q in probs.items()])
     targets = (slices.select(*keys, "n").distinct()
                .select(*keys, "n", F.explode(wanted).alias("_t"))
@@ -125,15 +132,15 @@ def _quantiles_by_slices(
     needed_slices = located.select(*keys, "_slice").distinct()
     starts = join_null_safe(needed_slices, slices.select(*keys, "_slice", "_start").withColumnRenamed("_slice", "_s2"),
                       keys, extra=lambda l, r: l["_slice"] == r["_s2"]).drop("_s2")
-    hits = join_null_safe(ranged, starts.withColumnRenamed("_slice", "_s3"), keys,
+    hits = join_null_safe(ranged, side(starts.withColumnRenamed("_slice", "_s3")), keys,
                     extra=lambda l, r: l["_slice"] == r["_s3"]).drop("_s3")
     within = Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     hits = (hits.withColumn("_hi", F.col("_start") + F.sum("_w").over(within))
             .withColumn("_lo", F.col("_hi") - F.col("_w"))
             .select(*keys, "_slice", "_lo", "_hi", F.col(value).cast("double").alias("_v")))
     found = join_null_safe(
-        located, hits.withColumnRenamed("_slice", "_s4"), keys,
-        extra=lambda l, r: (l["_slice"] == r["_s4"]) & (l["_rank"] > r["_lo"]) & (l["_rank"] <= r["_hi"]),
+        hits.withColumnRenamed("_slice", "_s4"), side(located), keys,
+        extra=lambda l, r: (l["_s4"] == r["_slice"]) & (r["_rank"] > l["_lo"]) & (r["_rank"] <= l["_hi"]),
     )
     per_q = found.groupBy(*keys, "n", "_name", "_pos").agg(
         F.min_by("_v", "_rank").alias("_vlo"), F.max_by("_v", "_rank").alias("_vhi"))
