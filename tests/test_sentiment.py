@@ -173,3 +173,21 @@ def test_average_sentiment_over_pages(spark):
         mine = [brute_compound(h["text"], lexmap) for h in hits if h["topic"] == topic]
         assert records == len(mine)
         assert abs(score - sum(mine) / len(mine)) < 1e-6
+
+
+def test_daily_runs_one_by_one_equal_the_backfill(spark, scratch_dir):
+    from podium.plans.sentiment import daily_sentiment, run_day
+
+    folder = data_dir("sf0.001")
+    posts, rules = read_table(spark, folder, "posts"), read_table(spark, folder, "topic_rules")
+    lexicon = read_table(spark, folder, "sentiment_lexicon")
+    first, last = dt.date(2021, 7, 2), dt.date(2021, 7, 5)
+    for dedupe in (False, True):
+        backfill = daily_sentiment(posts, rules, lexicon, f"{scratch_dir}/b{dedupe}", first, last, dedupe).collect()
+        day, series = first, None
+        while day <= last:
+            series = run_day(posts, rules, lexicon, f"{scratch_dir}/d{dedupe}", day, first, dedupe).collect()
+            day += dt.timedelta(days=1)
+        # Rerunning a day changes nothing.
+        again = run_day(posts, rules, lexicon, f"{scratch_dir}/d{dedupe}", last, first, dedupe).collect()
+        assert sorted(map(tuple, series)) == sorted(map(tuple, backfill)) == sorted(map(tuple, again))
