@@ -3,6 +3,9 @@ and hot-path joins of derived tables are broadcast only behind a size check."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from podium import jobs
@@ -18,8 +21,11 @@ CHECKED = [
 ]
 
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def plan_of(df, mode: str = "formatted") -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", CHECKED)
@@ -30,7 +36,7 @@ def test_no_python_in_plans(spark, name):
 
 def test_filters_and_columns_reach_the_scan(spark):
     plan = plan_of(jobs.top_teams_summer(spark, data_dir("sf0.001")))
-    assert "PushedFilters: [IsNotNull(season), EqualTo(season,Summer)" in plan or "EqualTo(season,Summer)" in plan
+    assert "EqualTo(season,Summer)" in plan
     assert "ReadSchema: struct<team:string,season:string,medal:string>" in plan
 
 
@@ -50,5 +56,5 @@ def test_fill_values_are_broadcast(spark):
 
 
 def test_per_run_limit_is_applied_before_the_shuffle(spark):
-    plan = jobs.latest_per_run(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    plan = plan_of(jobs.latest_per_run(spark, data_dir("sf0.001")), "extended")
     assert "WindowGroupLimit" in plan
