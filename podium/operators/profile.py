@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.columns import is_missing
 from podium.operators.lookup import join_null_safe
-from podium.operators.quantiles import approx_quantiles, exact_quantiles
+from podium.operators.quantiles import MAX_GROUP_VALUES, approx_quantiles, exact_quantiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -85,14 +85,20 @@ def _moments(long: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def describe_numeric(
-    df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (), approx: bool = False, accuracy: int = 10_000
+    df: DataFrame,
+    cols: Sequence[str],
+    keys: Sequence[str] = (),
+    approx: bool = False,
+    accuracy: int = 10_000,
+    max_group_values: int = MAX_GROUP_VALUES,
 ) -> DataFrame:
     """count, mean, sample std, min, p25, p50, p75 and max per numeric column (per group of
     ``keys`` when given).
 
     Missing values are left out; std is NULL below two values; everything but count is NULL
     without values. Quartiles are exact and interpolated, or with ``approx`` taken from a
-    sketch with rank error at most ``n / accuracy``.
+    sketch with rank error at most ``n / accuracy``. ``max_group_values`` is the distinct-value
+    bound above which exact quartiles use range slices instead of one task per group.
     """
     keys = list(keys)
     long = _long_numeric(df, cols, keys)
@@ -100,7 +106,7 @@ def describe_numeric(
     if approx:
         quart = approx_quantiles(long, [*keys, "column_name"], "value", QUARTILES, accuracy)
     else:
-        quart = exact_quantiles(long, [*keys, "column_name"], "value", QUARTILES)
+        quart = exact_quantiles(long, [*keys, "column_name"], "value", QUARTILES, max_group_values=max_group_values)
     quart = quart.drop("n")
     out = join_null_safe(moments, quart, [*keys, "column_name"], "left")
     out = out.select(*keys, "column_name", F.col("count").cast("bigint").alias("count"), "mean",

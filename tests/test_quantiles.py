@@ -110,3 +110,14 @@ def test_approx_describe_and_weight_medians_on_tables(spark):
             else:
                 lo, hi = rank_bounds(vals, 0.5)
                 assert lo <= r["median_weight"] <= hi
+
+
+def test_describe_takes_the_same_values_through_range_slices(spark):
+    from podium import schemas
+    from podium.operators.profile import describe_numeric
+
+    raw = entries(spark, data_dir("odd"))
+    for keys in ([], ["sex"]):
+        fast = describe_numeric(raw, schemas.NUMERIC_ENTRY_COLUMNS, keys=keys).collect()
+        sliced = describe_numeric(raw, schemas.NUMERIC_ENTRY_COLUMNS, keys=keys, max_group_values=0).collect()
+        assert sorted(map(repr, fast)) == sorted(map(repr, sliced))
