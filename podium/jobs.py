@@ -454,8 +454,3 @@ def stream_running_sentiment(spark: SparkSession, data_dir: str, out_dir: str |
         spark, table_path(data_dir, "post_pages"), read_table(spark, data_dir, "sentiment_lexicon"),
         read_table(spark, data_dir, "topic_rules"), out_dir, f"{out_dir}/checkpoint")
     return rounded(series)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "schemas", "entry_plans", "medal_plans", "q",
-    "read_entries", "read_table", "annotations", "rounded", "DOUBLE_PLACES", "profile", "output_dir"}]
