@@ -372,6 +372,13 @@ def latest_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(match(read_table(spark, data_dir, "posts"), rules), rules, RUN_START, RUN_END)
 
 
+def topic_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts each daily run logs per topic and the topic's share of the day's log."""
+    from podium.plans.sentiment import topic_daily_volume as volume
+
+    return rounded(volume(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "topic_rules")))
+
+
 def _daily(spark: SparkSession, data_dir: str, dedupe: bool, out_dir: str | None) -> DataFrame:
     from podium.plans.sentiment import daily_sentiment as run
 
