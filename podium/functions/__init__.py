@@ -8,6 +8,7 @@ from podium.functions.columns import (
     is_medal,
     is_missing,
     run_date,
+    utc_instant,
     words,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "is_medal",
     "is_missing",
     "run_date",
+    "utc_instant",
     "words",
 ]

@@ -6,6 +6,8 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,9 +58,29 @@ def bmi(weight: str | Column = "weight", height: str | Column = "height", standa
     return F.try_divide(w, h * h / scale)
 
 
+#: Microseconds in a day.
+DAY_MICROS = 86_400_000_000
+
+
 def run_date(ts: str | Column) -> Column:
-    """The UTC calendar date of a timestamp (sessions run in UTC)."""
-    return F.to_date(_col(ts))
+    """The UTC calendar date of a timestamp, whatever the session time zone.
+
+    Taken from the instant's epoch microseconds, so no time-zone rule is involved.
+    """
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / DAY_MICROS).cast("int"))
+
+
+def utc_instant(moment: dt.date | dt.datetime) -> Column:
+    """A timestamp literal for ``moment`` in UTC (a date means its midnight; a naive datetime
+    is read as UTC). Built from epoch microseconds, so the session time zone plays no part;
+    it folds to a constant, so comparisons with it still reach the parquet scan."""
+    if not isinstance(moment, dt.datetime):
+        moment = dt.datetime.combine(moment, dt.time())
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    delta = moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))
 
 
 def run_date_text(ts: str | Column) -> Column:

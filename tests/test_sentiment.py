@@ -191,3 +191,22 @@ def test_daily_runs_one_by_one_equal_the_backfill(spark, scratch_dir):
         # Rerunning a day changes nothing.
         again = run_day(posts, rules, lexicon, f"{scratch_dir}/d{dedupe}", last, first, dedupe).collect()
         assert sorted(map(tuple, series)) == sorted(map(tuple, backfill)) == sorted(map(tuple, again))
+
+
+def test_dates_do_not_depend_on_the_session_time_zone(spark):
+    folder = data_dir("sf0.001")
+    utc = {name: sorted(map(repr, getattr(jobs, name)(spark, folder).collect()))
+           for name in ("latest_per_run", "scan_search_pages")}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for name, rows in utc.items():
+            # Timestamps print in the session zone; compare dates and instants instead.
+            df = getattr(jobs, name)(spark, folder)
+            ts = [c for c, t in df.dtypes if t == "timestamp"]
+            got = sorted(map(repr, df.select(*[F.unix_micros(c).alias(c) if c in ts else F.col(c) for c in df.columns]).collect()))
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+            want = sorted(map(repr, df.select(*[F.unix_micros(c).alias(c) if c in ts else F.col(c) for c in df.columns]).collect()))
+            spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+            assert len(rows) == len(got) and got == want, name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
