@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -26,14 +27,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "podium", **conf: str) -> SparkSession:
+def build_session(
+    master: str | None = None, app_name: str = "podium", conf: Mapping[str, str] | None = None
+) -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF` plus ``conf`` overrides."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings.setdefault("spark.ui.enabled", "false")
-    settings.update({k.replace("__", "."): v for k, v in conf.items()})
+    settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -114,3 +114,13 @@ def test_batch_job_writes_four_csv_outputs(spark, scratch_dir):
     returned = sorted(map(repr, jobs.games_results_etl(spark, folder, f"{scratch_dir}/again").collect()))
     rounded_back = sorted(map(repr, jobs.rounded(back).collect()))
     assert len(rounded_back) == n and rounded_back == returned
+
+
+def test_session_folders(spark):
+    from podium.session import checkpoint_dir, output_dir, shuffle_partitions
+
+    base = checkpoint_dir(spark)
+    assert "checkpoints" in base
+    a, b = output_dir(spark, "job"), output_dir(spark, "job")
+    assert a != b and a.startswith(base) and b.startswith(base)
+    assert shuffle_partitions(spark) == 8
