@@ -210,3 +210,19 @@ def test_dates_do_not_depend_on_the_session_time_zone(spark):
             assert len(rows) == len(got) and got == want, name
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_wide_scores_rerun_replaces_rows(spark, scratch_dir):
+    from podium.plans.sentiment import append_scores, running_mean
+
+    topics = spark.createDataFrame([("a",), ("b",)], "topic string")
+    first, last = dt.date(2021, 7, 2), dt.date(2021, 7, 4)
+    partials = spark.createDataFrame(
+        [("a", first, 6000, 1), ("b", dt.date(2021, 7, 3), -2000, 2)],
+        "topic string, run_date date, units long, records long")
+    series = running_mean(partials, topics, first, last)
+    path = f"{scratch_dir}/wide"
+    append_scores(series, path, ["a", "b"])
+    append_scores(series, path, ["a", "b"])
+    rows = sorted(tuple(r) for r in spark.read.parquet(path).select("run_date", "a", "b").collect())
+    assert rows == [(first, 0.6, None), (dt.date(2021, 7, 3), 0.6, -0.1), (last, 0.6, -0.1)]
