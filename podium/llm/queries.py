@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from podium.llm import packing, placement
+from podium.llm import fertility, packing, placement, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +25,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training shard of every document."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
     return placement.place_rows(docs, TRAINING_SHARDS)
+
+
+def token_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition and token figures of every document, and whether it is kept."""
+    return fertility.judge(_table(spark, data_dir, "documents"))
+
+
+def _held_out(doc_id: Column) -> Column:
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the rest is marked held_out."""
+    scores = toxicity.score_texts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), ~_held_out(F.col("doc_id")))
+    return scores.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
