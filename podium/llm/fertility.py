@@ -90,17 +90,15 @@ def measure(docs: DataFrame, model_file: str | None = None) -> DataFrame:
 
 def judge(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Figures of each document with ``base_failed``, ``odd_tokens`` (outside a band) and ``kept``."""
-    figures = materialize(measure(docs, model_file), "token-figures")
-    doubling = F.floor(F.log2(F.col("n_tokens"))).alias("doubling")
-    judged = figures.where(F.col("n_tokens") >= MIN_TOKENS).select("doc_id", "lang", "n_tokens", doubling, *BANDS)
-    centres = materialize(judged.groupBy("lang", "doubling").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"_{c}") for c in BANDS]), "token-centres")
-    distances = join_null_safe(judged, centres, ["lang", "doubling"]).select(
-        "doc_id", "lang", "n_tokens", *[F.abs(F.col(c) - F.col(f"_{c}")).alias(c) for c in BANDS])
-    root = F.sqrt("n_tokens")
-    spreads = materialize(distances.groupBy("lang").agg(*[F.percentile_approx(F.col(c) * root, 0.5, 1000).alias(f"_{c}") for c in BANDS]), "token-spreads")
-    outside = [F.col(c) > F.greatest(REACH * 1.4826 * F.col(f"_{c}") / root, F.lit(floor)) for c, floor in BANDS.items()]
-    odd = join_null_safe(distances, spreads, ["lang"]).where(outside[0] | outside[1] | outside[2]).select("doc_id", F.lit(True).alias("odd_tokens"))
+    figures = materialize(measure(docs, model_file), "token-figures").withColumn("_size", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))))
+    judged, root = F.col("n_tokens") >= MIN_TOKENS, F.sqrt("n_tokens")
+    centres = figures.where(judged).groupBy("lang", "_size").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"_mid_{c}") for c in BANDS])
+    placed = join_null_safe(figures, materialize(centres, "token-centres"), ["lang", "_size"], "left")
+    distance = {c: F.abs(F.col(c) - F.col(f"_mid_{c}")) for c in BANDS}
+    spreads = placed.where(judged).groupBy("lang").agg(*[F.percentile_approx(d * root, 0.5, 1000).alias(f"_far_{c}") for c, d in distance.items()])
+    placed = join_null_safe(placed, materialize(spreads, "token-spreads"), ["lang"], "left")
+    odd = [distance[c] > F.greatest(REACH * 1.4826 * F.col(f"_far_{c}") / root, F.lit(floor)) for c, floor in BANDS.items()]
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    marked = figures.join(odd, "doc_id", "left").withColumn("odd_tokens", F.coalesce("odd_tokens", F.lit(False))).withColumn("base_failed", failed)
+    marked = placed.withColumn("base_failed", failed).withColumn("odd_tokens", F.coalesce(judged & (odd[0] | odd[1] | odd[2]), F.lit(False)))
     return marked.withColumn("kept", ~F.col("base_failed") & ~F.col("odd_tokens")).select(
         "doc_id", *_COUNTS[:5], "base_failed", "kept", "odd_tokens", "lang", "n_tokens", *BANDS)
