@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import fertility, packing, placement, toxicity
+from podium.llm import decontamination, fertility, licenses, packing, placement, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels; the rest is marked held_out."""
     scores = toxicity.score_texts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), ~_held_out(F.col("doc_id")))
     return scores.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark passages, and of which items."""
+    found = decontamination.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    ids = F.array_join(F.sort_array(F.transform("item_ids", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"),
+        decontamination.contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices of every document, as labels with the places of the plain phrases."""
+    return licenses.label_documents(_table(spark, data_dir, "documents"))
