@@ -21,7 +21,7 @@ WINDOW = 13
 SHINGLE = 4
 
 #: Words are runs of ASCII letters, digits and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Joined by every document, so that the table of hits also lists documents without any.
 _MARK = 0

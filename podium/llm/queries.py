@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, fertility, licenses, packing, placement, toxicity
+from podium.llm import decontamination, fertility, licenses, line_dedup, ngram_join, packing, placement, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices of every document, as labels with the places of the plain phrases."""
     return licenses.label_documents(_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return ngram_join.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has nearly alike."""
+    found = line_dedup.cut_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_cut", "text")
