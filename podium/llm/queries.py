@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, fertility, licenses, line_dedup, ngram_join, packing, placement, toxicity
+from podium.llm import decontamination, fertility, licenses, line_dedup, ngram_join, packing, pii, placement, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one has nearly alike."""
     found = line_dedup.cut_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_lines", "n_cut", "text")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    found = pii.list_personal_data(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
