@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from podium.llm.components import check_pairs, connected_components
 from podium.llm.text import SPACES, Block, blocks, byte_set, mix
-from podium.operators.lookup import materialize
+from podium.operators.lookup import broadcast_if_small, materialize
 
 #: Characters in a shingle, and the least similarity of linked lines as a fraction.
-SHINGLE = 5
+SHINGLE = 8
 SIMILARITY = (4, 5)
 #: Bands of a signature and MinHash values in a band: a pair at the least similarity is found in 99.7 of 100 cases.
 BANDS, ROWS = 8, 3
@@ -104,7 +104,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-candidates")
     wanted = firsts.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line")
     wanted = wanted.select("first.doc_id", "first.at").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-    sets = materialize(_line_sets(docs.select("doc_id", "text").join(wanted, "doc_id")).dropDuplicates(["id"]), "line-sets")
+    sets = materialize(_line_sets(docs.select("doc_id", "text").join(broadcast_if_small(wanted)[0], "doc_id")), "line-sets")
     groups = connected_components(check_pairs(pairs, sets, SIMILARITY)).select(F.col("node").alias("line"), "component")
     grouped = materialize(firsts.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line")), "line-groups")
     keepers = grouped.groupBy("component").agg(F.min("first").alias("kept"))
@@ -119,7 +119,7 @@ def cut_lines(docs: DataFrame) -> DataFrame:
 
     A text of which nothing is left becomes empty.
     """
-    places = materialize(repeated_lines(docs), "line-cuts")
+    places, _ = broadcast_if_small(repeated_lines(docs))
     columns = [c for c in docs.columns if c not in ("n_lines", "n_cut")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,5 +138,4 @@ def cut_lines(docs: DataFrame) -> DataFrame:
 
     joined = docs.select(*columns).join(places, "doc_id", "left").select(
         *columns, F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"), F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_cut"), "places")
-    untouched = joined.where("n_cut = 0").drop("places")
-    return untouched.unionByName(joined.where("n_cut > 0").mapInArrow(run, untouched.schema))
+    return joined.mapInArrow(run, joined.drop("places").schema)
