@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.components import check_pairs, connected_components
 from podium.llm.text import SPACES, Block, blocks, mix, ngrams
-from podium.operators.lookup import materialize
+from podium.operators.lookup import broadcast_if_small, materialize
 
 #: Words in a shingle, and the least similarity of a link as a fraction.
 SHINGLE = 5
@@ -34,6 +34,8 @@ SIMILARITY = (4, 5)
 SKETCH_SIZE, SKETCH_PARTS = 1 << 20, 64
 #: No set larger than this is found by subsets.
 MOST_FOR_SUBSETS = 64
+#: Leaders that the open lists of one group are spread over.
+OTHER_LEADERS = 16
 
 
 def shingle_sets(block: Block, n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -132,6 +134,18 @@ def _lists(sets: DataFrame, boundary: int) -> DataFrame:
     return heavy.unionByName(light)
 
 
+def _open_lists(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """The lists (key, id, n) whose members lie in different components, with each member's component."""
+    placed = lists.join(found.withColumnRenamed("node", "id"), "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    return placed.join(apart, "key", "left_semi")
+
+
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with one of the ``ids``; their texts are shuffled only if the ids are too many to broadcast."""
+    return docs.join(broadcast_if_small(ids)[0], "doc_id", "left_semi")
+
+
 def _texts_to_sets(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -152,27 +166,32 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     classes = members.where("n > 0").groupBy("n", "f", "g").agg(F.min("doc_id").alias("id"))
     classes = materialize(classes, "set-classes")
     # a set that only one size of near neighbours could match still has to be looked at, so all classes go on
-    kept = docs.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    kept = _only(docs, classes.select(F.col("id").alias("doc_id")))
     sets = materialize(_beginnings(kept, _sketch(summaries)), "set-beginnings")
     lists = _lists(sets, _boundary(sets))
-    shared = lists.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("n", "id")).alias("leader")).where("members > 1")
-    lists = materialize(lists.join(shared, "key").select("key", "id", "n", F.col("leader.id").alias("leader"), F.col("leader.n").alias("leader_n")), "shared-lists")
+    shared = lists.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("leader")).where("members > 1")
+    lists = materialize(lists.join(shared, "key").select("key", "id", "n", "leader"), "shared-lists")
 
     near = lambda a, b: bottom * F.least(a, b) >= top * F.greatest(a, b)
-    first = lists.where((F.col("id") != F.col("leader")) & near(F.col("n"), F.col("leader_n"))).select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    first = lists.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     first = materialize(first, "candidates")
-    elements = lambda pairs: materialize(_texts_to_sets(docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")), "candidate-sets")
+    elements = lambda pairs: materialize(_texts_to_sets(_only(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())), "candidate-sets")
     links = materialize(check_pairs(first, elements(first), SIMILARITY), "set-links")
     found = materialize(connected_components(links), "components")
 
-    # lists whose members are still apart: compare across components
-    placed = lists.join(found.withColumnRenamed("node", "id"), "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    placed = materialize(placed.join(apart, "key", "left_semi"), "open-lists")
+    # lists whose members are still apart: try other leaders, then compare across components
+    open_lists = materialize(_open_lists(lists, found), "open-lists")
+    turn = F.struct(F.xxhash64("id", F.pmod("key", F.lit(OTHER_LEADERS))).alias("h"), "id", "n", "component")
+    leaders = open_lists.groupBy("key").agg(F.min(turn).alias("leader"))
+    second = open_lists.join(leaders, "key").where((F.col("component") != F.col("leader.component")) & near(F.col("n"), F.col("leader.n")))
+    second = materialize(second.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct(), "candidates")
+    links = materialize(links.union(check_pairs(second, elements(second), SIMILARITY)), "set-links")
+    found = materialize(connected_components(links), "components")
+
+    placed = materialize(_open_lists(open_lists.drop("component"), found), "open-lists")
     other = placed.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
     rest = placed.withColumnRenamed("id", "a").join(other, "key").where((F.col("component") < F.col("other")) & near(F.col("n"), F.col("m")))
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = materialize(rest.join(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "candidates")
+    rest = materialize(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
     more = check_pairs(rest, elements(rest), SIMILARITY)
     found = materialize(connected_components(links.union(more)), "components")
 
