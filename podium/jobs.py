@@ -1,9 +1,7 @@
 """One entry point per named query: ``job(spark, data_dir) -> DataFrame``.
 
 Each job reads the tables it needs from ``data_dir`` with declared schemas, runs the plan and
-returns the result. Computed doubles are rounded to six places here, at the edge, so that
-results compare stably across engines; the operators themselves keep full precision. Jobs
-that write outputs put them in a fresh folder under the session's shared checkpoint folder
+returns the result in full precision. Jobs that write outputs put them in a fresh folder under the session's shared checkpoint folder
 (see :mod:`podium.session`) and return what they read back.
 """
 
@@ -21,14 +19,6 @@ from podium.sources.tables import entries as read_entries
 from podium.sources.tables import read_table
 from podium.session import output_dir
 
-DOUBLE_PLACES = 6
-
-
-def rounded(df: DataFrame, places: int = DOUBLE_PLACES) -> DataFrame:
-    """Round every double column to ``places`` decimals."""
-    return df.withColumns({c: F.round(c, places) for c, t in df.dtypes if t == "double"})
-
-
 def _cleaned(spark: SparkSession, data_dir: str, fill_age: bool = True) -> DataFrame:
     return entry_plans.clean_entries(read_entries(spark, data_dir), fill_age=fill_age).filled
 
@@ -52,12 +42,12 @@ def load_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries with weight, height and age imputed (two group levels, then overall age)."""
-    return rounded(_cleaned(spark, data_dir, fill_age=True))
+    return _cleaned(spark, data_dir, fill_age=True)
 
 
 def clean_entries_no_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries with weight and height imputed; age left as it is (the batch job's cleaning)."""
-    return rounded(_cleaned(spark, data_dir, fill_age=False))
+    return _cleaned(spark, data_dir, fill_age=False)
 
 
 def fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,17 +104,17 @@ def _featured(spark: SparkSession, data_dir: str, standard: bool = False) -> Dat
 
 def add_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned entries with the body-mass feature and each name's all-time medal count."""
-    return rounded(_featured(spark, data_dir))
+    return _featured(spark, data_dir)
 
 
 def add_features_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`add_features` with the body-mass index in standard units."""
-    return rounded(_featured(spark, data_dir, standard=True))
+    return _featured(spark, data_dir, standard=True)
 
 
 def medalists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featured entries with no missing value in any column."""
-    return rounded(medal_plans.medalists(_featured(spark, data_dir)))
+    return medal_plans.medalists(_featured(spark, data_dir))
 
 
 def _integrated_top(spark: SparkSession, data_dir: str, by_medals: bool, k: int = 5) -> DataFrame:
@@ -211,7 +201,7 @@ def top_teams_ice_hockey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _height(spark, data_dir, **kw) -> DataFrame:
-    return rounded(q.measure_vs_medals(_cleaned(spark, data_dir), "Athletics", "height", "avg_height", **kw))
+    return q.measure_vs_medals(_cleaned(spark, data_dir), "Athletics", "height", "avg_height", **kw)
 
 
 def height_vs_medals_top(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +220,7 @@ def height_vs_medals_by_position(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _bmi(spark, data_dir, **kw) -> DataFrame:
-    return rounded(q.measure_vs_medals(_with_bmi(spark, data_dir), "Ice Hockey", "bmi", "avg_bmi", **kw))
+    return q.measure_vs_medals(_with_bmi(spark, data_dir), "Ice Hockey", "bmi", "avg_bmi", **kw)
 
 
 def bmi_vs_medals_top(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +256,7 @@ def association(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit("Ice Hockey").alias("sport"), F.lit("avg_bmi").alias("x_name"),
             F.lit("medals").alias("y_name"), "n", "r", "slope"),
     ]
-    return rounded(rows[0].unionByName(rows[1]))
+    return rows[0].unionByName(rows[1])
 
 
 def top_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,18 +288,18 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, std, min, exact quartiles and max of each numeric column."""
-    return rounded(profile.describe_numeric(read_entries(spark, data_dir), schemas.NUMERIC_ENTRY_COLUMNS))
+    return profile.describe_numeric(read_entries(spark, data_dir), schemas.NUMERIC_ENTRY_COLUMNS)
 
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`describe_numeric` with sketch quartiles (rank error at most 0.01% of n)."""
-    return rounded(profile.describe_numeric(read_entries(spark, data_dir), schemas.NUMERIC_ENTRY_COLUMNS, approx=True))
+    return profile.describe_numeric(read_entries(spark, data_dir), schemas.NUMERIC_ENTRY_COLUMNS, approx=True)
 
 
 def describe_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`describe_numeric` per (sex, sport)."""
-    return rounded(profile.describe_numeric(read_entries(spark, data_dir), schemas.NUMERIC_ENTRY_COLUMNS,
-                                            keys=["sex", "sport"]))
+    return profile.describe_numeric(read_entries(spark, data_dir), schemas.NUMERIC_ENTRY_COLUMNS,
+                                            keys=["sex", "sport"])
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,22 +315,22 @@ def approx_weight_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = e.groupBy("sex", "sport").agg(F.count("weight").alias("n"))
     med = approx_quantiles(e, ["sex", "sport"], "weight", {"median_weight": 0.5}).drop("n")
     out = groups.join(med, ["sex", "sport"], "left")
-    return rounded(out.select("sex", "sport", F.col("n").cast("bigint").alias("n"), "median_weight"))
+    return out.select("sex", "sport", F.col("n").cast("bigint").alias("n"), "median_weight")
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density-scaled equal-width histogram of raw height, weight and age."""
-    return rounded(profile.histogram(read_entries(spark, data_dir), schemas.MEASURE_COLUMNS))
+    return profile.histogram(read_entries(spark, data_dir), schemas.MEASURE_COLUMNS)
 
 
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of raw height, weight and age on a 200-point grid."""
-    return rounded(profile.density_curve(read_entries(spark, data_dir), schemas.MEASURE_COLUMNS))
+    return profile.density_curve(read_entries(spark, data_dir), schemas.MEASURE_COLUMNS)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of raw height, weight and age."""
-    return rounded(profile.box_stats(read_entries(spark, data_dir), schemas.MEASURE_COLUMNS))
+    return profile.box_stats(read_entries(spark, data_dir), schemas.MEASURE_COLUMNS)
 
 
 # --- posts, search and sentiment --------------------------------------------------------
@@ -351,7 +341,7 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     posts = read_table(spark, data_dir, "posts")
     scored = score_texts(distinct_texts(posts), read_table(spark, data_dir, "sentiment_lexicon"))
-    return rounded(scored.select("text", "compound"))
+    return scored.select("text", "compound")
 
 
 def match_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,19 +354,21 @@ def match_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest matching posts each daily run of each topic would fetch."""
+    from podium.operators.search import filter_runs
     from podium.operators.search import latest_per_run as latest
     from podium.operators.search import match_topics as match
     from podium.plans.sentiment import RUN_END, RUN_START
 
     rules = read_table(spark, data_dir, "topic_rules")
-    return latest(match(read_table(spark, data_dir, "posts"), rules), rules, RUN_START, RUN_END)
+    posts = filter_runs(read_table(spark, data_dir, "posts"), rules, RUN_START, RUN_END)
+    return latest(match(posts, rules), rules, RUN_START, RUN_END)
 
 
 def topic_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts each daily run logs per topic and the topic's share of the day's log."""
     from podium.plans.sentiment import topic_daily_volume as volume
 
-    return rounded(volume(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "topic_rules")))
+    return volume(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "topic_rules"))
 
 
 def _daily(spark: SparkSession, data_dir: str, dedupe: bool, out_dir: str | None) -> DataFrame:
@@ -385,7 +377,7 @@ def _daily(spark: SparkSession, data_dir: str, dedupe: bool, out_dir: str | None
     out_dir = out_dir or output_dir(spark, "daily_sentiment")
     series = run(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "topic_rules"),
                  read_table(spark, data_dir, "sentiment_lexicon"), out_dir, dedupe=dedupe)
-    return rounded(series)
+    return series
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -423,8 +415,8 @@ def average_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's mean compound over every hit of its saved pages."""
     from podium.plans.sentiment import average_sentiment_of_pages
 
-    return rounded(average_sentiment_of_pages(read_table(spark, data_dir, "post_pages"),
-                                              read_table(spark, data_dir, "sentiment_lexicon")))
+    return average_sentiment_of_pages(read_table(spark, data_dir, "post_pages"),
+                                              read_table(spark, data_dir, "sentiment_lexicon"))
 
 
 # --- batch job --------------------------------------------------------------------------
@@ -436,7 +428,7 @@ def games_results_etl(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or output_dir(spark, "games_results_etl")
     outputs = run_games_etl(read_table(spark, data_dir, "athlete_events"), read_table(spark, data_dir, "noc_regions"),
                             read_table(spark, data_dir, "medal_standings"), out_dir)
-    return rounded(outputs.featured_rows)
+    return outputs.featured_rows
 
 
 # --- streaming --------------------------------------------------------------------------
@@ -460,4 +452,4 @@ def stream_running_sentiment(spark: SparkSession, data_dir: str, out_dir: str |
     series = running_sentiment(
         spark, table_path(data_dir, "post_pages"), read_table(spark, data_dir, "sentiment_lexicon"),
         read_table(spark, data_dir, "topic_rules"), out_dir, f"{out_dir}/checkpoint")
-    return rounded(series)
+    return series

@@ -6,7 +6,7 @@ planned as distributed ``TakeOrderedAndProject`` (each task keeps its own k best
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import MEDALS, is_medal
@@ -42,7 +42,7 @@ def outlier_entries(entries: DataFrame, rules=OUTLIER_RULES) -> DataFrame:
         for name, c, op, b in rules
     ]
     flagged = entries.withColumn("rule", F.explode(F.filter(F.array(*hits), lambda r: r.isNotNull())))
-    return flagged.select("rule", *entries.columns).orderBy("rule", F.desc_nulls_last("age"))
+    return flagged.select("rule", *entries.columns)
 
 
 def team_medal_counts(rows: DataFrame, k: int | None, by: str = "team", name: str = "medals") -> DataFrame:
@@ -136,6 +136,11 @@ def measure_vs_medals(
     return ordered.limit(k) if k is not None else ordered
 
 
+def _varies(name: str) -> Column:
+    """Whether a column's values differ by more than the last bits that summing leaves."""
+    return F.max(name) - F.min(name) > 1e-12 * F.greatest(F.abs(F.max(name)), F.abs(F.min(name)))
+
+
 def association(per_team: DataFrame, x: str, y: str) -> DataFrame:
     """Pearson correlation and least-squares slope of ``y`` on ``x`` over per-team rows.
 
@@ -144,10 +149,10 @@ def association(per_team: DataFrame, x: str, y: str) -> DataFrame:
     """
     stats = per_team.agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr(x, y).alias("_r"),
-        F.regr_slope(y, x).alias("_slope"),
-        (F.max(x) > F.min(x)).alias("_x_varies"),
-        (F.max(y) > F.min(y)).alias("_y_varies"),
+        F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("_r"),
+        F.try_divide(F.covar_pop(x, y), F.var_pop(x)).alias("_slope"),
+        _varies(x).alias("_x_varies"),
+        _varies(y).alias("_y_varies"),
     )
     ok = (F.col("n") >= 2) & F.coalesce(F.col("_x_varies"), F.lit(False))
     return stats.select(

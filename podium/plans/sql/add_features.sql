@@ -25,7 +25,7 @@ WITH e AS (
            coalesce(t.n, 0)::BIGINT AS all_time_total
     FROM c LEFT JOIN t ON c.name = t.name
 )
-SELECT athlete_id, name, sex, round(age, 6) AS age, round(height, 6) AS height,
-       round(weight, 6) AS weight, team, noc, games, year, season, city, sport, event, medal,
-       round(bmi, 6) AS bmi, all_time_total
+SELECT athlete_id, name, sex, (age) AS age, (height) AS height,
+       (weight) AS weight, team, noc, games, year, season, city, sport, event, medal,
+       (bmi) AS bmi, all_time_total
 FROM f

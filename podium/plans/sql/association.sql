@@ -31,6 +31,6 @@ WITH e AS (
     SELECT 'Ice Hockey', 'avg_bmi', count(*), corr(y, x), regr_slope(y, x), max(x) > min(x), max(y) > min(y) FROM b
 )
 SELECT sport, x_name, 'medals' AS y_name, n::BIGINT AS n,
-       round(CASE WHEN n >= 2 AND xv AND yv THEN r END, 6) AS r,
-       round(CASE WHEN n >= 2 AND xv THEN slope END, 6) AS slope
+       (CASE WHEN n >= 2 AND xv AND yv THEN r END) AS r,
+       (CASE WHEN n >= 2 AND xv THEN slope END) AS slope
 FROM s

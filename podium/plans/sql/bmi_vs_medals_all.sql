@@ -23,7 +23,7 @@ WITH e AS (
     FROM c WHERE sport = 'Ice Hockey'
     GROUP BY team
 )
-SELECT team, medals, round(avg_bmi, 6) AS avg_bmi
+SELECT team, medals, (avg_bmi) AS avg_bmi
 FROM p
 ORDER BY medals DESC, team
 

@@ -14,8 +14,8 @@ WITH e AS (
 ), f AS (
     SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM s
 )
-SELECT f.column_name, f.n::BIGINT AS n, round(q1, 6) AS q1, round(median, 6) AS median, round(q3, 6) AS q3,
-       round(iqr, 6) AS iqr,
+SELECT f.column_name, f.n::BIGINT AS n, (q1) AS q1, (median) AS median, (q3) AS q3,
+       (iqr) AS iqr,
        min(u.value) FILTER (WHERE u.value >= lo) AS lower_whisker,
        max(u.value) FILTER (WHERE u.value <= hi) AS upper_whisker,
        CASE WHEN f.n > 0 THEN count(*) FILTER (WHERE u.value < lo) END::BIGINT AS low_outliers,

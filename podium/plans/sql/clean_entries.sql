@@ -19,6 +19,6 @@ WITH e AS (
         coalesce(height, avg(height) OVER (PARTITION BY sex)) AS height)
     FROM l1
 )
-SELECT athlete_id, name, sex, round(coalesce(age, (SELECT median(age) FROM e)), 6) AS age, round(height, 6) AS height,
-       round(weight, 6) AS weight, team, noc, games, year, season, city, sport, event, medal
+SELECT athlete_id, name, sex, (coalesce(age, (SELECT median(age) FROM e))) AS age, (height) AS height,
+       (weight) AS weight, team, noc, games, year, season, city, sport, event, medal
 FROM l2

@@ -15,7 +15,7 @@ WITH e AS (
     SELECT column_name, n, h, unnest(range(0, 200)) AS i, mn - 3 * h AS x0, (mx - mn + 6 * h) / 199 AS dx
     FROM s WHERE n >= 2 AND sd > 0
 )
-SELECT g.column_name, CAST(g.i + 1 AS INTEGER) AS point, round(x0 + g.i * dx, 6) AS x,
-       round(sum(exp(-pow((x0 + g.i * dx - u.value) / g.h, 2) / 2)) / (g.n * g.h * sqrt(2 * pi())), 6) AS density
+SELECT g.column_name, CAST(g.i + 1 AS INTEGER) AS point, (x0 + g.i * dx) AS x,
+       (sum(exp(-pow((x0 + g.i * dx - u.value) / g.h, 2) / 2)) / (g.n * g.h * sqrt(2 * pi()))) AS density
 FROM g JOIN u ON g.column_name = u.column_name
 GROUP BY g.column_name, g.i, x0, dx, g.n, g.h

@@ -18,9 +18,9 @@ WITH e AS (
     UNION ALL
     SELECT sex, sport, 'year' AS column_name, CAST(year AS DOUBLE) AS value FROM e
 )
-SELECT sex, sport, column_name, count(value)::BIGINT AS count, round(avg(value), 6) AS mean,
-       round(stddev_samp(value), 6) AS std, min(value) AS min,
-       round(quantile_cont(value, 0.25), 6) AS p25, round(quantile_cont(value, 0.5), 6) AS p50,
-       round(quantile_cont(value, 0.75), 6) AS p75, max(value) AS max
+SELECT sex, sport, column_name, count(value)::BIGINT AS count, (avg(value)) AS mean,
+       (stddev_samp(value)) AS std, min(value) AS min,
+       (quantile_cont(value, 0.25)) AS p25, (quantile_cont(value, 0.5)) AS p50,
+       (quantile_cont(value, 0.75)) AS p75, max(value) AS max
 FROM u
 GROUP BY sex, sport, column_name

@@ -30,6 +30,6 @@ WITH e AS (
            mn + g.bin * ((mx - mn) / bins) AS hi, coalesce(cnt, 0)::BIGINT AS count, n
     FROM g LEFT JOIN c ON g.column_name = c.column_name AND g.bin = c.bin
 )
-SELECT column_name, bin, round(lo, 6) AS lo, round(hi, 6) AS hi, count,
-       round(CASE WHEN hi <> lo THEN count / (n * (hi - lo)) END, 6) AS density
+SELECT column_name, bin, (lo) AS lo, (hi) AS hi, count,
+       (CASE WHEN hi <> lo THEN count / (n * (hi - lo)) END) AS density
 FROM h

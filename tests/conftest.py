@@ -59,18 +59,25 @@ def normalise(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 5)
+        return value
     if hasattr(value, "isoformat") and not isinstance(value, str):
         return value.isoformat()[:26].replace("T", " ")
     return value
 
 
 def rows_of(records) -> list[tuple]:
-    return sorted((tuple(normalise(v) for v in r) for r in records), key=repr)
+    """Rows in an order that the last digits of floats don't change."""
+    order = lambda row: repr([f"{v:.6g}" if isinstance(v, float) else v for v in row])
+    return sorted((tuple(normalise(v) for v in r) for r in records), key=order)
+
+
+def same(x: tuple, y: tuple) -> bool:
+    both_float = lambda a, b: isinstance(a, float) and isinstance(b, float)
+    return all(math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-300) if both_float(a, b) else a == b for a, b in zip(x, y))
 
 
 def assert_same_rows(actual, expected, label=""):
     a, e = rows_of(actual), rows_of(expected)
     assert len(a) == len(e), f"{label}: {len(a)} rows vs {len(e)} expected"
-    diff = [(x, y) for x, y in zip(a, e) if x != y]
+    diff = [(x, y) for x, y in zip(a, e) if not same(x, y)]
     assert not diff, f"{label}: first differences {diff[:3]}"

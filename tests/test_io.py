@@ -14,7 +14,7 @@ from podium import jobs, schemas
 from podium.plans import entries as entry_plans
 from podium.sources import files
 
-from conftest import data_dir
+from conftest import assert_same_rows, data_dir
 
 
 def test_csv_with_bare_cr_quoted_comma_and_na(spark, scratch_dir):
@@ -111,9 +111,9 @@ def test_batch_job_writes_four_csv_outputs(spark, scratch_dir):
     assert header == schemas.ENTRY_COLUMNS + ["bmi", "all_time_total"]
     # The CSV holds exactly the featured rows (full precision, nulls kept).
     back = files.scan_csv(spark, f"{scratch_dir}/featured", schemas.FEATURED, null_value="")
-    returned = sorted(map(repr, jobs.games_results_etl(spark, folder, f"{scratch_dir}/again").collect()))
-    rounded_back = sorted(map(repr, jobs.rounded(back).collect()))
-    assert len(rounded_back) == n and rounded_back == returned
+    returned = jobs.games_results_etl(spark, folder, f"{scratch_dir}/again").collect()
+    assert len(returned) == n
+    assert_same_rows(back.collect(), returned)
 
 
 def test_session_folders(spark):

@@ -58,3 +58,19 @@ def test_fill_values_are_broadcast(spark):
 def test_per_run_limit_is_applied_before_the_shuffle(spark):
     plan = plan_of(jobs.latest_per_run(spark, data_dir("sf0.001")), "extended")
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.latest_per_run, jobs.topic_daily_volume])
+def test_run_window_reaches_the_posts_scan(spark, job):
+    pushed = [line for line in plan_of(job(spark, data_dir())).splitlines() if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(created_at" in line and "LessThan(created_at" in line for line in pushed)
+
+
+def test_association_sees_a_constant_measure_through_summing_errors(spark):
+    from podium.plans.questions import association
+
+    flat = [(sum([526 / 3] * n) / n, n) for n in (1, 3, 7, 11)]
+    row = association(spark.createDataFrame(flat, "x double, y long"), "x", "y").first()
+    assert (row["n"], row["r"], row["slope"]) == (4, None, None)
+    row = association(spark.createDataFrame([(1.0, 2), (2.0, 4), (3.0, 6)], "x double, y long"), "x", "y").first()
+    assert row["r"] == pytest.approx(1) and row["slope"] == pytest.approx(2)

@@ -91,7 +91,7 @@ def test_approx_describe_and_weight_medians_on_tables(spark):
         for r in jobs.approx_describe_numeric(spark, folder).collect():
             vals = cols[r["column_name"]]
             assert r["count"] == len(vals)
-            assert r["mean"] == pytest.approx(float(np.mean(vals)), abs=5.1e-7)
+            assert r["mean"] == pytest.approx(float(np.mean(vals)), rel=1e-9)
             for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
                 lo, hi = rank_bounds(vals, q)
                 assert lo <= r[name] <= hi
