@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, fertility, licenses, line_dedup, ngram_join, packing, pii, placement, toxicity
+from podium.llm import decontamination, fertility, licenses, line_dedup, ngram_join, packing, pii, placement, repeated_text, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of personal data in every document."""
     found = pii.list_personal_data(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and the hash of what is left."""
+    return repeated_text.remove_repeats(_table(spark, data_dir, "documents"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from podium.llm import decontamination, fertility, licenses, line_dedup, ngram_join, packing, pii, placement, toxicity
+from podium.llm import decontamination, fertility, licenses, line_dedup, ngram_join, packing, pii, placement, repeated_text, toxicity
 
 WORDS = [f"word{i}" for i in range(400)]
 BASE = " ".join(WORDS[:200])
@@ -113,3 +113,12 @@ def test_shards_are_even_and_stable(docs):
     assert sum(a != b for a, b in zip(before, after) if a != 9) < 250
     placed = placement.place_rows(docs, names)
     assert placed.count() == len(TEXTS) and placed.columns == ["doc_id", "text", "lang", "slot", "shard"]
+
+
+def test_repeated_passages_go_once(spark, empty):
+    passage = " ".join(WORDS[:40])
+    rows = [(1, "start " + passage), (2, passage + " end"), (3, None), (4, "short"), (5, "x" * 150)]
+    got = {r["doc_id"]: r for r in repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), keep_text=True).collect()}
+    assert [bytes(got[i]["kept"]) for i in (1, 2, 3, 4)] == [b"start " + passage.encode(), b" end", b"", b"short"]
+    assert (got[5]["n_removed"], got[5]["n_spans"]) == (149, 1)
+    assert repeated_text.remove_repeats(empty).count() == 0
