@@ -28,7 +28,7 @@ SIMILARITY = (4, 5)
 BANDS, ROWS = 8, 3
 
 _LINE_END = byte_set((10, 10))
-_SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+_SEEDS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def _lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -40,14 +40,27 @@ def _lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return a, b, rows[some], block.hashes(a, b, fold=True)
 
 
-def _shingles(block: Block, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle hashes of the lines from ``a`` to ``b``, repeats included, and where each line's begin."""
-    chars = np.append(np.flatnonzero((block.data & 0xC0) != 0x80), len(block.data))
+def _char_starts(block: Block) -> np.ndarray:
+    return np.append(np.flatnonzero((block.data & 0xC0) != 0x80), len(block.data))
+
+
+def _bands(block: Block, a: np.ndarray, b: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Band keys of the lines from ``a`` to ``b`` with hashes ``lines``; a line shorter than a shingle is one."""
+    chars = _char_starts(block)
+    grams = np.zeros(len(chars), np.uint32)
+    if len(chars) > SHINGLE:
+        grams[:-SHINGLE] = block.hashes(chars[:-SHINGLE], chars[SHINGLE:], fold=True) >> np.uint64(32)
     low, high = np.searchsorted(chars, a), np.searchsorted(chars, b)
-    n = np.maximum(high - low - SHINGLE + 1, 1)
-    begins = np.cumsum(n) - n
-    at = np.arange(int(n.sum())) + np.repeat(low - begins, n)
-    return block.hashes(chars[at], chars[np.minimum(at + SHINGLE, np.repeat(high, n))], fold=True), begins
+    short = high - low < SHINGLE
+    whole = (lines[short] >> np.uint64(32)).astype(np.uint32)
+    # every other range is a line's shingles, those between are of no use
+    ranges = np.column_stack([low, np.maximum(high - SHINGLE, low) + 1]).reshape(-1)
+    bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(a), axis=0)
+    for i, seed in enumerate(_SEEDS if len(a) else ()):
+        least = np.minimum.reduceat(grams * seed, ranges)[::2]
+        least[short] = whole * seed
+        bands[:, i // ROWS] = mix(bands[:, i // ROWS] + least)
+    return bands
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
@@ -59,12 +72,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
             a, b, rows, keys = _lines(block)
             _, first = np.unique(keys, return_index=True)
             first.sort()
-            bands = np.zeros((len(first), BANDS), np.uint64)
-            if len(first):
-                grams, begins = _shingles(block, a[first], b[first])
-                for i, seed in enumerate(_SEEDS):
-                    least = np.minimum.reduceat((grams ^ (grams >> np.uint64(29))) * seed, begins)
-                    bands[:, i // ROWS] = mix(bands[:, i // ROWS] + least)
+            bands = _bands(block, a[first], b[first], keys[first])
             sizes = np.zeros(len(a), np.int32)
             sizes[first] = BANDS
             offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
@@ -80,51 +88,59 @@ def _line_sets(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            block = Block(batch.column("text"))
-            a, b, rows, keys = _lines(block)
-            places = batch.column("places")
-            wanted = np.asarray(places.flatten()) + np.repeat(block.offsets[:-1], np.asarray(places.value_lengths()))
-            chosen = np.flatnonzero(np.isin(a, wanted))
-            if len(chosen):
-                grams, begins = _shingles(block, a[chosen], b[chosen])
-                items = [np.unique(g).tobytes() for g in np.split(grams, begins[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[chosen].view(np.int64)), pa.array(items, pa.binary())], ["id", "items"])
+            lines = []
+            for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
+                raw = text.encode()
+                lines += [raw[at : end if (end := raw.find(b"\n", at)) >= 0 else None] for at in places]
+            block = Block(pa.array(lines, pa.binary()).cast(pa.string()))
+            a, b = block.offsets[:-1], block.offsets[1:]
+            chars = _char_starts(block)
+            low, high = np.searchsorted(chars, a), np.searchsorted(chars, b)
+            n = np.maximum(high - low - SHINGLE + 1, 1)
+            begins = np.cumsum(n) - n
+            at = np.arange(int(n.sum())) + np.repeat(low - begins, n)
+            grams = block.hashes(chars[at], chars[np.minimum(at + SHINGLE, np.repeat(high, n))], fold=True)
+            items = [np.unique(g).tobytes() for g in np.split(grams, begins[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(block.hashes(a, b, fold=True).view(np.int64)), pa.array(items, pa.binary())], ["id", "items"])
 
     return docs.select("text", "places").mapInArrow(run, "id long, items binary")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Places of the lines to cut: doc_id, places (first bytes of lines) and n_lines, for every text with a line."""
+    """Places of the lines to cut: doc_id and places (first bytes of lines), for every text that loses one."""
     lines = materialize(_signatures(docs), "lines")
-    firsts = materialize(lines.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first")), "distinct-lines")
-    banded = lines.where(F.size("bands") > 0).select("line", F.posexplode("bands").alias("band", "key"))
-    lists = banded.groupBy("band", "key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
+    firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = materialize(firsts, "distinct-lines")
+    banded = lines.where(F.size("bands") > 0).select("line", F.explode("bands").alias("key"))
+    lists = banded.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
     # two leaders for each list, so that a line unlike one of them may still meet the other
-    pairs = banded.join(lists, ["band", "key"]).select(F.explode(F.array("low", "high")).alias("a"), F.col("line").alias("b")).where("a <> b")
+    pairs = banded.join(broadcast_if_small(lists)[0], "key").select(F.explode(F.array("low", "high")).alias("a"), F.col("line").alias("b")).where("a <> b")
     pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-candidates")
     wanted = firsts.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line")
     wanted = wanted.select("first.doc_id", "first.at").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
     sets = materialize(_line_sets(docs.select("doc_id", "text").join(broadcast_if_small(wanted)[0], "doc_id")), "line-sets")
     groups = connected_components(check_pairs(pairs, sets, SIMILARITY)).select(F.col("node").alias("line"), "component")
-    grouped = materialize(firsts.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line")), "line-groups")
-    keepers = grouped.groupBy("component").agg(F.min("first").alias("kept"))
-    keepers = grouped.join(keepers, "component").select("line", "kept")
-    cut = F.struct("doc_id", "at") != F.col("kept")
-    return lines.select("doc_id", "at", "line").join(keepers, "line").groupBy("doc_id").agg(
-        F.collect_set(F.when(cut, F.col("at"))).alias("places"), F.countDistinct("at").alias("n_lines"))
+    # a line that stands once and is like no other is never cut
+    grouped = firsts.join(groups, "line", "left").where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "line"))
+    grouped = materialize(grouped, "line-groups")
+    kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))
+    keepers, _ = broadcast_if_small(grouped.join(kept, "component").select("line", "kept"))
+    cut = lines.select("doc_id", "at", "line").join(keepers, "line").where(F.struct("doc_id", "at") != F.col("kept"))
+    return cut.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
 
 
 def cut_lines(docs: DataFrame) -> DataFrame:
-    """All documents with their columns, repeated lines cut from ``text``, with n_lines and n_cut.
+    """All documents with their columns, repeated lines cut from ``text``, with n_lines (lines with a word) and n_cut.
 
     A text of which nothing is left becomes empty.
     """
     places, _ = broadcast_if_small(repeated_lines(docs))
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_cut")]
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_cut", "places")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
+            counts = [sum(not (not line or line.isspace()) for line in (text or "").encode().split(b"\n")) for text in texts]
             for i, places in enumerate(batch.column("places").to_pylist()):
                 if places:
                     cuts, at, kept = set(places), 0, []
@@ -133,9 +149,9 @@ def cut_lines(docs: DataFrame) -> DataFrame:
                             kept.append(line)
                         at += len(line) + 1
                     texts[i] = b"\n".join(kept).decode()
-            arrays = {c: batch.column(c) for c in batch.schema.names if c != "places"} | {"text": pa.array(texts, pa.string())}
+            arrays = {c: batch.column(c) for c in columns} | {"text": pa.array(texts, pa.string()), "n_lines": pa.array(counts, pa.int64()), "n_cut": batch.column("n_cut")}
             yield pa.RecordBatch.from_pydict(arrays)
 
-    joined = docs.select(*columns).join(places, "doc_id", "left").select(
-        *columns, F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"), F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_cut"), "places")
-    return joined.mapInArrow(run, joined.drop("places").schema)
+    joined = docs.select(*columns).join(places, "doc_id", "left").select(*columns, F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_cut"), "places")
+    schema = docs.select(*columns, F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_cut")).schema
+    return joined.mapInArrow(run, schema)

@@ -14,8 +14,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at once. It bounds a task's working memory, not what is read.
-BLOCK_BYTES = 500_000
+#: Bytes of text handled at once: arrays over them stay in a core's cache. It bounds working memory, not what is read.
+BLOCK_BYTES = 150_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
