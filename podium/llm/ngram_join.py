@@ -7,8 +7,10 @@ elements from its beginning, a large one by scanning the lists of single element
 other begins is the size at which the expected work is least. Sets near the boundary do both.
 
 Equal sets are one node. A list with many members first links them all to one leader; only members that are
-still in different components afterwards are compared with each other. Every candidate is checked on its
-whole sets, and no link that joins two components is lost.
+still in different components afterwards are compared with each other. Each set has a row of bits, each the
+parity of the number of its elements that fall there: two sets differ in at least as many elements as bits, so
+a pair with too many different bits is dropped before its sets are read. Every other candidate is checked on
+its whole sets, and no link that joins two components is lost.
 
 A null text, or one without words, has an empty set and is alone. A text of fewer words than a shingle has
 one element. Rows that repeat a doc_id must repeat its text.
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.components import check_pairs, connected_components
@@ -34,8 +36,8 @@ SIMILARITY = (4, 5)
 SKETCH_SIZE, SKETCH_PARTS = 1 << 20, 64
 #: No set larger than this is found by subsets.
 MOST_FOR_SUBSETS = 64
-#: Leaders that the open lists of one group are spread over.
-OTHER_LEADERS = 16
+#: 64-bit words of a set's parity bits.
+PARITY_WORDS = 8
 
 
 def shingle_sets(block: Block, n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -94,8 +96,16 @@ def _sketch(summaries: DataFrame) -> np.ndarray:
     return np.concatenate([sums[p] for p in sorted(sums)]) if sums else np.zeros(SKETCH_SIZE, np.int64)
 
 
+def _parities(grams: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
+    """For each of ``n`` sets, whether an odd number of its elements falls on each bit."""
+    words = np.zeros(n * PARITY_WORDS, np.uint64)
+    place = grams >> np.uint64(32)
+    np.bitwise_xor.at(words, rows * PARITY_WORDS + (place // np.uint64(64) % np.uint64(PARITY_WORDS)).astype(np.int64), np.uint64(1) << place % np.uint64(64))
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * PARITY_WORDS), pa.array(words.view(np.int64)))
+
+
 def _beginnings(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
-    """Of each set, its rarest elements in order (one more than a link needs) and the cost of either way to find it."""
+    """Of each set, its rarest elements in order (one more than a link needs), the cost of either way to find it and its parity bits."""
     top, bottom = SIMILARITY
     usual = int(np.median(sketch))
     rank = np.minimum(np.maximum(sketch - usual, 0), 2**31 - 1).astype(np.int32)
@@ -111,10 +121,10 @@ def _beginnings(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
             chosen = order[place < take[rows]]
             scan = np.bincount(rows[chosen], often[chosen] + 1.0, len(sizes))
             offsets = np.concatenate([[0], np.cumsum(take)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(scan), pa.array(take * (take - 1) / 2), pa.ListArray.from_arrays(pa.array(offsets), pa.array(grams[chosen].view(np.int64)))],
-                                             ["id", "n", "scan", "subsets", "first"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(scan), pa.array(take * (take - 1) / 2), pa.ListArray.from_arrays(pa.array(offsets), pa.array(grams[chosen].view(np.int64))), _parities(grams, rows, len(sizes))],
+                                             ["id", "n", "scan", "subsets", "first", "parity"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, n long, scan double, subsets double, first array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "id long, n long, scan double, subsets double, first array<long>, parity array<long>")
 
 
 def _boundary(sets: DataFrame) -> int:
@@ -141,6 +151,14 @@ def _open_lists(lists: DataFrame, found: DataFrame) -> DataFrame:
     return placed.join(apart, "key", "left_semi")
 
 
+def _may_link(x: str, y: str) -> Column:
+    """Whether the sizes and parity bits of the sets ``x`` and ``y`` (structs of n and parity) allow a link."""
+    top, bottom = SIMILARITY
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    differ = sum(F.bit_count(F.col(f"{x}.parity")[i].bitwiseXOR(F.col(f"{y}.parity")[i])) for i in range(PARITY_WORDS))
+    return (bottom * F.least(n, m) >= top * F.greatest(n, m)) & ((bottom + top) * differ <= (bottom - top) * (n + m))
+
+
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents with one of the ``ids``; their texts are shuffled only if the ids are too many to broadcast."""
     return docs.join(broadcast_if_small(ids)[0], "doc_id", "left_semi")
@@ -159,7 +177,6 @@ def _texts_to_sets(docs: DataFrame) -> DataFrame:
 
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Each document's doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
-    top, bottom = SIMILARITY
     docs = docs.select("doc_id", "text")
     summaries = materialize(_summaries(docs), "set-summaries")
     members = summaries.where("part is null")
@@ -172,25 +189,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = lists.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("leader")).where("members > 1")
     lists = materialize(lists.join(shared, "key").select("key", "id", "n", "leader"), "shared-lists")
 
-    near = lambda a, b: bottom * F.least(a, b) >= top * F.greatest(a, b)
-    first = lists.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    first = materialize(first, "candidates")
+    marks = sets.select("id", F.struct("n", "parity").alias("mark"))
+    marked = lambda rows, side: rows.join(marks.select(F.col("id").alias(side), F.col("mark").alias(f"{side}_mark")), side)
     elements = lambda pairs: materialize(_texts_to_sets(_only(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())), "candidate-sets")
+    first = lists.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    first = materialize(marked(marked(first, "a"), "b").where(_may_link("a_mark", "b_mark")).select("a", "b"), "candidates")
     links = materialize(check_pairs(first, elements(first), SIMILARITY), "set-links")
     found = materialize(connected_components(links), "components")
 
-    # lists whose members are still apart: try other leaders, then compare across components
-    open_lists = materialize(_open_lists(lists, found), "open-lists")
-    turn = F.struct(F.xxhash64("id", F.pmod("key", F.lit(OTHER_LEADERS))).alias("h"), "id", "n", "component")
-    leaders = open_lists.groupBy("key").agg(F.min(turn).alias("leader"))
-    second = open_lists.join(leaders, "key").where((F.col("component") != F.col("leader.component")) & near(F.col("n"), F.col("leader.n")))
-    second = materialize(second.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct(), "candidates")
-    links = materialize(links.union(check_pairs(second, elements(second), SIMILARITY)), "set-links")
-    found = materialize(connected_components(links), "components")
-
-    placed = materialize(_open_lists(open_lists.drop("component"), found), "open-lists")
-    other = placed.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = placed.withColumnRenamed("id", "a").join(other, "key").where((F.col("component") < F.col("other")) & near(F.col("n"), F.col("m")))
+    # lists whose members are still apart: compare across components
+    placed = _open_lists(lists, found).select("key", "id", "component")
+    placed = materialize(marked(placed.withColumnRenamed("id", "a"), "a"), "open-lists")
+    other = placed.select("key", F.col("a").alias("b"), F.col("a_mark").alias("b_mark"), F.col("component").alias("other"))
+    rest = placed.join(other, "key").where((F.col("component") < F.col("other")) & _may_link("a_mark", "b_mark"))
     rest = materialize(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
     more = check_pairs(rest, elements(rest), SIMILARITY)
     found = materialize(connected_components(links.union(more)), "components")
