@@ -83,11 +83,6 @@ def utc_instant(moment: dt.date | dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def run_date_text(ts: str | Column) -> Column:
-    """The UTC date of a timestamp as ISO text (``yyyy-MM-dd``)."""
-    return F.date_format(run_date(ts), "yyyy-MM-dd")
-
-
 def words(text: str | Column) -> Column:
     """Lower-cased words of a text, as an array (see :data:`WORD_PATTERN`)."""
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD_PATTERN), 0)

@@ -190,6 +190,11 @@ def winter_leader_sports(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.leader_sports(read_entries(spark, data_dir), "Winter")
 
 
+def best_sports_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five sports that brought each team the most medals."""
+    return q.best_sports_by_team(read_entries(spark, data_dir))
+
+
 def top_teams_athletics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten teams with most Athletics medal rows."""
     return q.top_teams(read_entries(spark, data_dir), 10, sport="Athletics")
@@ -274,6 +279,22 @@ def frequent_athlete_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.frequent_athlete_history(read_entries(spark, data_dir))
 
 
+def athlete_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All medal-winning athletes in order of their medals, in pages of ten.
+
+    The table is stored in order of place, so a filter on ``page`` reads only the part that holds it.
+    """
+    out_dir = out_dir or output_dir(spark, "athlete_leaderboard")
+    board = q.athlete_leaderboard(read_entries(spark, data_dir))
+    board.sortWithinPartitions("place").write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
+    return spark.read.parquet(f"{out_dir}/leaderboard")
+
+
+def athlete_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One settled record per athlete id, with contradictions and namesakes."""
+    return q.athlete_registry(read_entries(spark, data_dir))
+
+
 # --- profiling --------------------------------------------------------------------------
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

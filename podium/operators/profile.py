@@ -115,11 +115,6 @@ def describe_numeric(
     return _order_by_position(out, cols, keys)
 
 
-def describe_by_group(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """:func:`describe_numeric` computed separately for every group of ``keys``."""
-    return describe_numeric(df, cols, keys=keys)
-
-
 def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, distinct, top (most frequent, ties by smallest value) and freq per text column.
 

@@ -1,4 +1,4 @@
-"""General relational operators: projections, filters, joins, tallies, top-k and set operations.
+"""General relational operators: complete rows, lookups, tallies, running means, places and top-k.
 
 They take column names and know nothing about the domain. Ties in every ordering are broken
 by explicit key columns, ascending, so results are repeatable.
@@ -6,67 +6,14 @@ by explicit key columns, ascending, so results are repeatable.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import is_missing
-
-
-# --- projections -------------------------------------------------------------------------
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep ``cols`` in the given order."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove ``cols``."""
-    return df.drop(*cols)
-
-
-def rename_columns(df: DataFrame, names: Mapping[str, str] | Sequence[str]) -> DataFrame:
-    """Rename by mapping (old -> new) or, given a list, by position."""
-    if isinstance(names, Mapping):
-        return df.withColumnsRenamed(dict(names))
-    return df.toDF(*names)
-
-
-def add_constant(df: DataFrame, name: str, value) -> DataFrame:
-    """Add a column holding one literal value."""
-    return df.withColumn(name, F.lit(value))
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns to new types, e.g. counts back to ``bigint`` after an outer join."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
-
-
-# --- filters -----------------------------------------------------------------------------
-
-def filter_equals(df: DataFrame, **values) -> DataFrame:
-    """Keep rows where every named column equals its value (case-sensitive, AND-ed)."""
-    conds = [F.col(c) == F.lit(v) for c, v in values.items()]
-    return df.where(reduce(lambda a, b: a & b, conds)) if conds else df
-
-
-def filter_threshold(df: DataFrame, col: str, above=None, below=None) -> DataFrame:
-    """Keep rows strictly above and/or below a bound; missing values never pass."""
-    cond = ~is_missing(col) if dict(df.dtypes)[col] in ("double", "float") else F.col(col).isNotNull()
-    if above is not None:
-        cond = cond & (F.col(col) > F.lit(above))
-    if below is not None:
-        cond = cond & (F.col(col) < F.lit(below))
-    return df.where(cond)
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Keep rows whose ``col`` is present (for doubles, NaN counts as missing)."""
-    if dict(df.dtypes)[col] in ("double", "float"):
-        return df.where(~is_missing(col))
-    return df.where(F.col(col).isNotNull())
+from podium.operators.lookup import materialize
 
 
 def complete_rows(df: DataFrame) -> DataFrame:
@@ -78,13 +25,6 @@ def complete_rows(df: DataFrame) -> DataFrame:
     return df.where(reduce(lambda a, b: a & b, conds))
 
 
-def fill_constant(df: DataFrame, value, cols: Sequence[str]) -> DataFrame:
-    """Replace nulls in ``cols`` with ``value`` (e.g. 0 for counts absent after a join)."""
-    return df.fillna(value, subset=list(cols))
-
-
-# --- joins -------------------------------------------------------------------------------
-
 def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | None = None, how: str = "inner") -> DataFrame:
     """Join a dimension table on its shared columns (a natural join when ``on`` is None).
 
@@ -96,35 +36,6 @@ def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | None =
     return df.join(dim, on, how)
 
 
-def attach_tallies(df: DataFrame, tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put per-key tallies on each detail row with a single left join."""
-    return df.join(tallies, list(keys), "left")
-
-
-def attach_total(
-    df: DataFrame,
-    key: str,
-    condition: Column,
-    name: str = "total",
-    source: DataFrame | None = None,
-) -> DataFrame:
-    """Add the number of ``source`` rows (default ``df``) with the same ``key`` meeting
-    ``condition``; 0 when there are none.
-
-    The counts are aggregated first (partial aggregation before the shuffle) and then joined
-    back. The number of keys grows with the data, so no broadcast is forced; adaptive
-    execution splits a hot key's partition on the detail side.
-    """
-    source = df if source is None else source
-    totals = source.where(condition).groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    return df.join(totals, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
-
-
-def align_by_key(frames: Sequence[DataFrame], key: str | Sequence[str]) -> DataFrame:
-    """Full outer join of keyed tables, so every key of any input appears once."""
-    return reduce(lambda a, b: a.join(b, key, "full"), frames)
-
-
 def pair_by_position(df: DataFrame, x: str, y: str, tiebreak: str, position: str = "position") -> DataFrame:
     """Sort ``x`` and ``y`` apart (each descending, ties by ``tiebreak``) and pair them by rank.
 
@@ -138,30 +49,6 @@ def pair_by_position(df: DataFrame, x: str, y: str, tiebreak: str, position: str
     return xs.join(ys, position, "inner")
 
 
-# --- aggregations ------------------------------------------------------------------------
-
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Rows per key; rows with a null key are left out, as a keyed series would."""
-    keys = list(keys)
-    return df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def value_counts(df: DataFrame, col: str, name: str = "count") -> DataFrame:
-    """Frequency of each non-null value, largest first, ties by value."""
-    return group_count(df, [col], name).orderBy(F.desc(name), F.asc(col))
-
-
-def group_mean(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
-    """Mean of ``col`` per key, skipping missing values."""
-    return df.groupBy(*keys).agg(F.avg(col).alias(name or f"avg_{col}"))
-
-
-def global_stat(df: DataFrame, col: str, stat: str = "median") -> DataFrame:
-    """One-row table with the whole-column ``median`` (exact, interpolated) or ``mean``."""
-    fn = {"median": F.median, "mean": F.avg}[stat]
-    return df.agg(fn(col).alias(stat))
-
-
 def category_tally(
     df: DataFrame,
     keys: Sequence[str],
@@ -189,34 +76,6 @@ def cumulative_mean(df: DataFrame, keys: Sequence[str], order: str, col: str, na
                           F.when(F.col("records") > 0, F.col("_s") / F.col("records")).alias(name))
 
 
-# --- sorts and limits --------------------------------------------------------------------
-
-def sort_rows(df: DataFrame, by: str, tiebreak: Sequence[str] = (), ascending: bool = False) -> DataFrame:
-    """Order by one key (descending by default, missing last), then ``tiebreak`` ascending."""
-    first = F.asc_nulls_last(by) if ascending else F.desc_nulls_last(by)
-    return df.orderBy(first, *[F.asc(c) for c in tiebreak])
-
-
-def head_rows(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
-    """First ``n`` rows under a total order (a distributed top-k)."""
-    return df.orderBy(*order).limit(n)
-
-
-def slice_rows(df: DataFrame, start: int, stop: int, order: Sequence[Column | str]) -> DataFrame:
-    """Rows ``start`` (inclusive) to ``stop`` (exclusive) under a total order."""
-    return df.orderBy(*order).offset(start).limit(stop - start)
-
-
-def top_k_values(df: DataFrame, col: str, k: int, name: str = "count") -> DataFrame:
-    """The ``k`` most frequent non-null values of ``col``, ties by value."""
-    return group_count(df, [col], name).orderBy(F.desc(name), F.asc(col)).limit(k)
-
-
-def top_k_rows(df: DataFrame, by: str, k: int, tiebreak: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` rows with the largest ``by``, ties by ``tiebreak`` ascending."""
-    return df.orderBy(F.desc_nulls_last(by), *[F.asc(c) for c in tiebreak]).limit(k)
-
-
 def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each group by ``order``.
 
@@ -228,13 +87,21 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
 
 
-# --- set operations ----------------------------------------------------------------------
-
 def union_by_name(a: DataFrame, b: DataFrame) -> DataFrame:
     """Stack two tables by column name, keeping duplicates; a column missing on one side is null."""
     return a.unionByName(b, allowMissingColumns=True)
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct combinations of ``cols`` (sort afterwards if order matters)."""
-    return df.select(*cols).distinct()
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "place") -> DataFrame:
+    """All rows numbered 1, 2, 3 and so on in a total ``order``.
+
+    The rows are range-sorted over all tasks and stored with their number within their task; the
+    tasks' sizes, one row each, then give where each task's numbers begin.
+    """
+    part, inside = F.shiftright("_row", 33), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    rows = materialize(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()), "sorted")
+    sizes = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    begins = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_begin"))
+    placed = rows.withColumn("_part", part).join(F.broadcast(begins), "_part")
+    return placed.select((F.col("_begin") + inside + 1).cast("bigint").alias(name), *df.columns)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import MEDALS, is_medal
-from podium.operators.relational import pair_by_position, top_k_per_group
+from podium.operators.lookup import materialize
+from podium.operators.relational import number_rows, pair_by_position, top_k_per_group
 from podium.plans.medals import medal_rows
 
 
@@ -93,19 +94,66 @@ def gold_table(entries: DataFrame, k: int = 5, season: str | None = None, comple
             .orderBy(F.desc("gold"), F.asc("team")))
 
 
-def leader_sports(entries: DataFrame, season: str, k: int = 5) -> DataFrame:
-    """Best sports of the team with most medal rows in ``season``, counting both seasons.
+def leader_sports(entries: DataFrame, season: str | None = None, k: int = 5, team: str | None = None) -> DataFrame:
+    """Best sports of ``team``, or else of the team with most medal rows in ``season``, counting both seasons.
 
     The leader is computed (ties by team), not typed in; it is one row, so the semi-join that
     restricts the medal rows to it is a broadcast of a single key.
     """
-    rows = medal_rows(entries)
-    leader = top_teams(entries, 1, season=season).select("team")
-    mine = rows.select("team", "sport").join(F.broadcast(leader), "team", "left_semi")
+    rows = medal_rows(entries).select("team", "sport")
+    if team is not None:
+        mine = rows.where(F.col("team") == team)
+    else:
+        leader = top_teams(entries, 1, season=season).select("team")
+        mine = rows.join(F.broadcast(leader), "team", "left_semi")
     return (mine.groupBy("team", "sport").agg(F.count(F.lit(1)).alias("medals"))
             .orderBy(F.desc("medals"), F.asc("sport")).limit(k))
 
 
+def best_sports_by_team(entries: DataFrame, k: int = 5) -> DataFrame:
+    """Every team's ``k`` sports with most medal rows, with their share of the team's medal rows.
+
+    The windows run over one row per team and sport.
+    """
+    counts = medal_rows(entries).groupBy("team", "sport").agg(F.count(F.lit(1)).alias("medals"))
+    shared = counts.withColumn("share", F.col("medals") / F.sum("medals").over(Window.partitionBy("team")))
+    ranked = top_k_per_group(shared, ["team"], [F.desc("medals"), F.asc("sport")], k, rank="place")
+    return ranked.select("team", "place", "sport", "medals", "share")
+
+
+def athlete_leaderboard(entries: DataFrame, page_size: int = 10) -> DataFrame:
+    """All athletes with a medal by medal rows, ties by id, numbered and in pages of ``page_size``."""
+    totals = entries.groupBy("athlete_id").agg(F.min("name").alias("name"), F.count_if(is_medal("medal")).alias("medals"))
+    placed = number_rows(totals.where("medals > 0"), [F.desc("medals"), F.asc("athlete_id")])
+    page = F.floor((F.col("place") - 1) / page_size) + 1
+    return placed.select(page.cast("bigint").alias("page"), "place", "athlete_id", "name", "medals")
+
+
+def _most_frequent(rows: DataFrame, column: str) -> DataFrame:
+    """Each athlete's value of ``column`` on most rows, the smallest on a tie, and the number of its values."""
+    counts = rows.groupBy("athlete_id", column).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("athlete_id").agg(
+        F.min(F.struct(-F.col("n"), F.col(column)))[column].alias(column), F.count(F.lit(1)).alias(f"{column}_values"))
+
+
+def athlete_registry(entries: DataFrame) -> DataFrame:
+    """One settled record per athlete id: name, sex, career span, medals, contradictions and namesakes.
+
+    Names are compared without outer and repeated spaces. Every value is counted before it is
+    ranked, so an athlete or a name with very many rows is no single task's.
+    """
+    rows = entries.withColumn("name", F.trim(F.regexp_replace("name", " +", " ")))
+    careers = rows.groupBy("athlete_id").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.count_distinct("games").alias("games"), F.count_distinct("event").alias("events"), F.count_distinct("team").alias("teams"),
+        F.count_distinct(F.when(is_medal("medal"), F.struct("games", "event", "medal"))).alias("medals"))
+    settled = materialize(careers.join(_most_frequent(rows, "name"), "athlete_id").join(_most_frequent(rows, "sex"), "athlete_id"), "athletes")
+    shared = settled.groupBy("name").agg((F.count(F.lit(1)) - 1).alias("namesakes"))
+    return settled.join(shared, "name").select(
+        "athlete_id", "name", "sex", "first_year", "last_year", "games", "events", "teams", "medals",
+        ((F.col("name_values") > 1) | (F.col("sex_values") > 1)).alias("conflict"), "namesakes")
+
+
 def team_measure(rows: DataFrame, measure: str, name: str) -> DataFrame:
     """Per team: row count (``medals``) and the mean of ``measure`` (as ``name``)."""
     return rows.groupBy("team").agg(F.count(F.lit(1)).alias("medals"), F.avg(measure).alias(name))

@@ -159,6 +159,7 @@ def test_leader_sports_counts_both_seasons(fixture_entries):
     rows = q.leader_sports(fixture_entries, "Summer").collect()
     # Alpha and Beta tie on Summer medals (2 each); the tie goes to Alpha.
     assert {(r["team"], r["sport"], r["medals"]) for r in rows} == {("Alpha", "Run", 2)}
+    assert q.leader_sports(fixture_entries, team=rows[0]["team"]).collect() == rows
 
 
 def test_outliers_listed_under_each_rule(fixture_entries):

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from podium import jobs
 from podium.operators.sentiment import distinct_texts, score_texts
-from podium.plans.sentiment import daily_partials, running_mean
+from podium.operators.sentiment import UNITS
+from podium.plans.sentiment import running_mean
 from podium.sources.tables import read_table
 
 from conftest import data_dir
@@ -104,8 +105,9 @@ def test_series_from_partials(spark):
     topics = spark.createDataFrame([("t",)], "topic string")
 
     def series(rows):
-        log = spark.createDataFrame(rows, "topic string, run_date date, compound double")
-        out = running_mean(daily_partials(log), topics, day[0], day[2]).orderBy("run_date").collect()
+        sums = [(topic, run_date, round(score * UNITS), 1) for topic, run_date, score in rows]
+        partials = spark.createDataFrame(sums, "topic string, run_date date, units long, records long")
+        out = running_mean(partials, topics, day[0], day[2]).orderBy("run_date").collect()
         return [(r["records"], None if r["score"] is None else round(r["score"], 6)) for r in out]
 
     # Post a (0.6) on day 1; a again and b (0.0) on day 2; nothing on day 3.
@@ -193,6 +195,32 @@ def test_daily_runs_one_by_one_equal_the_backfill(spark, scratch_dir):
         assert sorted(map(tuple, series)) == sorted(map(tuple, backfill)) == sorted(map(tuple, again))
 
 
+def test_rerun_with_fewer_posts_equals_a_fresh_run(spark, scratch_dir):
+    from podium.plans.sentiment import daily_sentiment, run_day
+
+    folder = data_dir("sf0.001")
+    posts, rules = read_table(spark, folder, "posts"), read_table(spark, folder, "topic_rules")
+    lexicon = read_table(spark, folder, "sentiment_lexicon")
+    first, last = dt.date(2021, 7, 2), dt.date(2021, 7, 4)
+    def logged(path):
+        log = spark.read.parquet(f"{path}/log").where("post_id is not null")
+        return sorted(map(tuple, log.select("topic", "run_date", "rank", "post_id", "text").collect()))
+
+    fresh, again = f"{scratch_dir}/fresh", f"{scratch_dir}/again"
+    daily_sentiment(posts, rules, lexicon, again, first, last)
+    # without any post on the first logged topic, its runs find nothing
+    fewer = posts.where(~F.lower("text").contains(logged(again)[0][0]))
+    want = daily_sentiment(fewer, rules, lexicon, fresh, first, last).collect()
+    assert len(logged(again)) > len(logged(fresh))
+    got = daily_sentiment(fewer, rules, lexicon, again, first, last).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and logged(again) == logged(fresh)
+
+    # an earlier day run again also revises the days after it
+    for day in (last, first, dt.date(2021, 7, 3)):
+        series = run_day(fewer, rules, lexicon, f"{scratch_dir}/days", day, first)
+    assert sorted(map(tuple, series.collect())) == sorted(map(tuple, want))
+
+
 def test_dates_do_not_depend_on_the_session_time_zone(spark):
     folder = data_dir("sf0.001")
     utc = {name: sorted(map(repr, getattr(jobs, name)(spark, folder).collect()))
