@@ -1,8 +1,9 @@
 """Keep one of each group of near-identical lines across all documents.
 
-Lines are compared as sets of character shingles, A-Z as a-z. MinHash signatures in bands find candidates,
-whole sets decide, and union-find joins the links to groups. The first line of a group, by document and
-place, stays; the others are cut out of their documents.
+Lines are compared as sets of character shingles, A-Z as a-z. Lines that share a band of their MinHash
+signatures form a list. All members of a list are first compared with two leaders; members that are then still
+in different groups are compared with each other. Whole sets decide, and union-find joins the links to groups.
+The first line of a group, by document and place, stays; the others are cut out of their documents.
 
 A null text stays null. Lines of white space alone are never cut. Rows that repeat a doc_id must repeat its
 text; they get the same cuts.
@@ -17,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.components import check_pairs, connected_components
+from podium.llm.components import connected_components
+from podium.llm.ngram_join import _may_link, _parities
 from podium.llm.text import SPACES, Block, blocks, byte_set, mix
 from podium.operators.lookup import broadcast_if_small, materialize
 
@@ -26,6 +28,8 @@ SHINGLE = 8
 SIMILARITY = (4, 5)
 #: Bands of a signature and MinHash values in a band: a pair at the least similarity is found in 99.7 of 100 cases.
 BANDS, ROWS = 8, 3
+#: Members of a long list that one task compares with as many others.
+SLICE = 4096
 
 _LINE_END = byte_set((10, 10))
 _SEEDS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -83,8 +87,8 @@ def _signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, at long, line long, bands array<long>")
 
 
-def _line_sets(docs: DataFrame) -> DataFrame:
-    """The shingle sets of the lines that start at ``places``: id and items."""
+def _line_texts(docs: DataFrame) -> DataFrame:
+    """The lines that start at ``places``: id (hash) and item (the line). Texts take an eighth of the room of their sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -92,18 +96,67 @@ def _line_sets(docs: DataFrame) -> DataFrame:
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
                 raw = text.encode()
                 lines += [raw[at : end if (end := raw.find(b"\n", at)) >= 0 else None] for at in places]
-            block = Block(pa.array(lines, pa.binary()).cast(pa.string()))
-            a, b = block.offsets[:-1], block.offsets[1:]
-            chars = _char_starts(block)
-            low, high = np.searchsorted(chars, a), np.searchsorted(chars, b)
-            n = np.maximum(high - low - SHINGLE + 1, 1)
-            begins = np.cumsum(n) - n
-            at = np.arange(int(n.sum())) + np.repeat(low - begins, n)
-            grams = block.hashes(chars[at], chars[np.minimum(at + SHINGLE, np.repeat(high, n))], fold=True)
-            items = [np.unique(g).tobytes() for g in np.split(grams, begins[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(block.hashes(a, b, fold=True).view(np.int64)), pa.array(items, pa.binary())], ["id", "items"])
+            items = pa.array(lines, pa.binary()).cast(pa.string())
+            block = Block(items)
+            yield pa.RecordBatch.from_arrays([pa.array(block.hashes(block.offsets[:-1], block.offsets[1:], fold=True).view(np.int64)), items], ["id", "item"])
 
-    return docs.select("text", "places").mapInArrow(run, "id long, items binary")
+    return docs.select("text", "places").mapInArrow(run, "id long, item string")
+
+
+def _line_sets(lines: pa.Array) -> np.ndarray:
+    """The distinct shingles of all lines in order: a line's place in the upper 20 bits, 44 bits of hash below."""
+    block = Block(lines)
+    chars = _char_starts(block)
+    low, high = np.searchsorted(chars, block.offsets[:-1]), np.searchsorted(chars, block.offsets[1:])
+    n = np.maximum(high - low - SHINGLE + 1, 1)
+    at = np.arange(int(n.sum())) + np.repeat(low - np.cumsum(n) + n, n)
+    grams = block.hashes(chars[at], chars[np.minimum(at + SHINGLE, np.repeat(high, n))], fold=True)
+    keys = np.repeat(np.arange(block.rows, dtype=np.uint64) << np.uint64(44), n) | grams >> np.uint64(20)
+    keys.sort()
+    return keys[np.append(True, keys[1:] != keys[:-1])]
+
+
+def _check_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of lines whose whole sets are similar enough."""
+    top, bottom = SIMILARITY
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(blocks(batches, "x"), "y"):
+            both = np.concatenate([_line_sets(batch.column("x")), _line_sets(batch.column("y"))])
+            both.sort(kind="stable")
+            total = np.bincount((both >> np.uint64(44)).astype(np.int64), minlength=batch.num_rows)
+            common = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(44)).astype(np.int64), minlength=batch.num_rows)
+            yield batch.select(["a", "b"]).filter(pa.array(bottom * common >= top * (total - common)))
+
+    left = pairs.join(texts.select(F.col("id").alias("a"), F.col("item").alias("x")), "a")
+    return left.join(texts.select(F.col("id").alias("b"), F.col("item").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+
+
+def _marks(texts: DataFrame) -> DataFrame:
+    """Of each line its id and mark: the size and parity bits of its set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "item"):
+            keys = _line_sets(batch.column("item"))
+            rows = (keys >> np.uint64(44)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.bincount(rows, minlength=batch.num_rows)), _parities(keys << np.uint64(20), rows, batch.num_rows)], ["id", "n", "parity"])
+
+    return texts.mapInArrow(run, "id long, n long, parity array<long>").select("id", F.struct("n", "parity").alias("mark"))
+
+
+def _pairs_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``members`` (key, line) of one list that are in different ``groups`` and may be similar."""
+    placed = members.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
+    placed = materialize(placed.join(apart.select("key", F.ceil(F.col("n") / SLICE).cast("int").alias("slices")), "key"), "open-lists")
+    marks = _marks(texts.join(placed.select(F.col("line").alias("id")).distinct(), "id", "left_semi"))
+    placed = placed.join(marks.withColumnRenamed("id", "line"), "line").withColumn("slice", F.pmod(F.xxhash64("line"), "slices").cast("int"))
+    # every slice of a list meets every slice, each two in a group of their own
+    every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    one = placed.select("key", F.col("slice").alias("i"), every.alias("j"), F.col("line").alias("a"), F.col("mark").alias("a_mark"), "component")
+    other = placed.select("key", every.alias("i"), F.col("slice").alias("j"), F.col("line").alias("b"), F.col("mark").alias("b_mark"), F.col("component").alias("other"))
+    pairs = one.join(other, ["key", "i", "j"]).where((F.col("component") < F.col("other")) & _may_link("a_mark", "b_mark"))
+    return materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-candidates")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -113,13 +166,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = materialize(firsts, "distinct-lines")
     banded = lines.where(F.size("bands") > 0).select("line", F.explode("bands").alias("key"))
     lists = banded.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    # two leaders for each list, so that a line unlike one of them may still meet the other
-    pairs = banded.join(broadcast_if_small(lists)[0], "key").select(F.explode(F.array("low", "high")).alias("a"), F.col("line").alias("b")).where("a <> b")
+    listed = banded.join(broadcast_if_small(lists)[0], "key")
+    # two leaders for each list leave fewer groups to compare afterwards than one
+    pairs = listed.select(F.explode(F.array("low", "high")).alias("a"), F.col("line").alias("b")).where("a <> b")
     pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-candidates")
     wanted = firsts.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line")
     wanted = wanted.select("first.doc_id", "first.at").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-    sets = materialize(_line_sets(docs.select("doc_id", "text").join(broadcast_if_small(wanted)[0], "doc_id")), "line-sets")
-    groups = connected_components(check_pairs(pairs, sets, SIMILARITY)).select(F.col("node").alias("line"), "component")
+    texts = materialize(_line_texts(docs.select("doc_id", "text").join(broadcast_if_small(wanted)[0], "doc_id")), "line-texts")
+    links = materialize(_check_lines(pairs, texts), "line-links")
+    groups = connected_components(links).select(F.col("node").alias("line"), "component")
+    # the leaders have met all others of their lists
+    members = listed.where("line <> low and line <> high").select("key", "line").distinct()
+    more = materialize(_check_lines(_pairs_apart(members, groups, texts), texts), "line-links")
+    if not more.isEmpty():
+        groups = connected_components(links.union(more)).select(F.col("node").alias("line"), "component")
     # a line that stands once and is like no other is never cut
     grouped = firsts.join(groups, "line", "left").where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "line"))
     grouped = materialize(grouped, "line-groups")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import zlib
@@ -71,6 +72,23 @@ def test_line_dedup_keeps_the_first(docs, empty):
     assert line_dedup.cut_lines(empty).count() == 0
 
 
+def _line_similarity(x: str, y: str) -> float:
+    x, y = ({t[i : i + line_dedup.SHINGLE] for i in range(len(t) - line_dedup.SHINGLE + 1)} for t in (x, y))
+    return len(x & y) / len(x | y)
+
+
+def test_near_copies_within_a_family_of_half_alike_lines(spark):
+    # made-up boilerplate: one frame before varying codes, and for every line a copy with another end
+    frame = ("this notice about the delivery of your parcel comes from an office in charge; quickly check whether name, street and town "
+             "below match what you gave us, or write back within five working days using only code ")
+    code = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
+    lines = [frame + code(i)[:37] for i in range(300)] + [frame + code(i)[:18] + code(-1 - i)[:19] for i in range(300)]
+    assert _line_similarity(lines[0], lines[1]) < 0.78 and _line_similarity(lines[0], lines[300]) > 0.82
+    rows = line_dedup.cut_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    cut = {r["doc_id"] for r in rows if r["n_cut"]}
+    assert min(cut) >= 300 and len(cut) >= 297
+
+
 def test_personal_data_positions(spark, empty):
     text = "\u4f60 mail a.b@ex.org, call +1 (555) 010-0199 or 10.0.0.1, not 10.0.0.999; card 4111 1111 1111 1111"  # made up
     row = pii.list_personal_data(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).where("doc_id = 1").first()
