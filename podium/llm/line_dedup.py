@@ -15,19 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
-from podium.llm.ngram_join import _may_link, _parities
 from podium.llm.text import SPACES, Block, blocks, byte_set, mix
 from podium.operators.lookup import broadcast_if_small, materialize
 
 #: Characters in a shingle, and the least similarity of linked lines as a fraction.
-SHINGLE = 8
+SHINGLE = 5
 SIMILARITY = (4, 5)
 #: Bands of a signature and MinHash values in a band: a pair at the least similarity is found in 99.7 of 100 cases.
 BANDS, ROWS = 8, 3
+#: 64-bit words of a line's parity bits.
+PARITY_WORDS = 8
 #: Members of a long list that one task compares with as many others.
 SLICE = 4096
 
@@ -133,23 +134,33 @@ def _check_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _marks(texts: DataFrame) -> DataFrame:
-    """Of each line its id and mark: the size and parity bits of its set."""
+    """Of each line its id and mark: the size n of its set and bits, each the parity of the number of shingles that fall there."""
+    words = [f"p{k}" for k in range(PARITY_WORDS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "item"):
             keys = _line_sets(batch.column("item"))
-            rows = (keys >> np.uint64(44)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.bincount(rows, minlength=batch.num_rows)), _parities(keys << np.uint64(20), rows, batch.num_rows)], ["id", "n", "parity"])
+            n = np.bincount((keys >> np.uint64(44)).astype(np.int64), minlength=batch.num_rows)
+            word, bit = keys % np.uint64(PARITY_WORDS), np.uint64(1) << (keys >> np.uint64(8)) % np.uint64(64)
+            bits = [np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), np.cumsum(n) - n) for k in range(PARITY_WORDS)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n), *[pa.array(b.view(np.int64)) for b in bits]], ["id", "n", *words])
 
-    return texts.mapInArrow(run, "id long, n long, parity array<long>").select("id", F.struct("n", "parity").alias("mark"))
+    return texts.mapInArrow(run, "id long, n long, " + ", ".join(f"{w} long" for w in words)).select("id", F.struct("n", *words).alias("mark"))
 
 
-def _pairs_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+def _may_link(x: str, y: str) -> Column:
+    """Whether the marks ``x`` and ``y`` allow a link: two sets differ in at least as many shingles as parity bits."""
+    top, bottom = SIMILARITY
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    differ = sum(F.bit_count(F.col(f"{x}.p{k}").bitwiseXOR(F.col(f"{y}.p{k}"))) for k in range(PARITY_WORDS))
+    return (bottom * F.least(n, m) >= top * F.greatest(n, m)) & ((bottom + top) * differ <= (bottom - top) * (n + m))
+
+
+def _pairs_apart(members: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``members`` (key, line) of one list that are in different ``groups`` and may be similar."""
     placed = members.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
     placed = materialize(placed.join(apart.select("key", F.ceil(F.col("n") / SLICE).cast("int").alias("slices")), "key"), "open-lists")
-    marks = _marks(texts.join(placed.select(F.col("line").alias("id")).distinct(), "id", "left_semi"))
     placed = placed.join(marks.withColumnRenamed("id", "line"), "line").withColumn("slice", F.pmod(F.xxhash64("line"), "slices").cast("int"))
     # every slice of a list meets every slice, each two in a group of their own
     every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
@@ -173,11 +184,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     wanted = firsts.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line")
     wanted = wanted.select("first.doc_id", "first.at").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
     texts = materialize(_line_texts(docs.select("doc_id", "text").join(broadcast_if_small(wanted)[0], "doc_id")), "line-texts")
+    marks, _ = broadcast_if_small(_marks(texts))
+    marked = pairs.join(marks.select(F.col("id").alias("a"), F.col("mark").alias("a_mark")), "a").join(marks.select(F.col("id").alias("b"), F.col("mark").alias("b_mark")), "b")
+    pairs = materialize(marked.where(_may_link("a_mark", "b_mark")).select("a", "b"), "line-candidates")
     links = materialize(_check_lines(pairs, texts), "line-links")
     groups = connected_components(links).select(F.col("node").alias("line"), "component")
     # the leaders have met all others of their lists
     members = listed.where("line <> low and line <> high").select("key", "line").distinct()
-    more = materialize(_check_lines(_pairs_apart(members, groups, texts), texts), "line-links")
+    more = materialize(_check_lines(_pairs_apart(members, groups, marks), texts), "line-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more)).select(F.col("node").alias("line"), "component")
     # a line that stands once and is like no other is never cut

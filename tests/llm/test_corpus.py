@@ -89,6 +89,13 @@ def test_near_copies_within_a_family_of_half_alike_lines(spark):
     assert min(cut) >= 300 and len(cut) >= 297
 
 
+def test_one_changed_letter_in_a_line_of_usual_length(spark):
+    line = "The museum opens at nine and closes at five on all weekdays"
+    rows = [(1, line), (2, line.replace("closes", "cl0ses")), (3, "Bring your own lunch, since the cafe is shut for the winter")]
+    got = {r["doc_id"]: r["n_cut"] for r in line_dedup.cut_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 0, 2: 1, 3: 0}
+
+
 def test_personal_data_positions(spark, empty):
     text = "\u4f60 mail a.b@ex.org, call +1 (555) 010-0199 or 10.0.0.1, not 10.0.0.999; card 4111 1111 1111 1111"  # made up
     row = pii.list_personal_data(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).where("doc_id = 1").first()
