@@ -1,7 +1,8 @@
 """Find license notices with ordered signature rules, in built-in functions only.
 
-Each license has a signature, and every signature is looked for in several phrasings, which gives a few
-hundred regexes over a text's words. They are gated twice: a document must hold one of a few keywords, and a
+Each license has a signature, and every signature is looked for in several phrasings. Short names count after
+an SPDX tag or words like "licensed under", and licenses are also known by typical sentences of their texts.
+That gives a few hundred regexes over a text's words. They are gated twice: a document must hold one of a few keywords, and a
 regex runs only where the word that opens its phrase stands. Of overlapping detections the longest stays and,
 among equals, the one whose rule comes first; a detection inside another is dropped.
 
@@ -47,8 +48,27 @@ FORMS = [
     (r"subject to (an? |the )?(terms of (an? |the )?)?", 0.85),
     (r"", 0.6),
 ]
+#: Labels and short names, SPDX identifiers among them, which count only behind one of :data:`NAME_FORMS`.
+NAMES = {
+    "agpl-3.0": r"agpl ?v?3( 0)?( only| or later)?", "agpl": r"agpl", "lgpl-3.0": r"lgpl ?v?3( 0)?( only| or later)?", "lgpl-2.1": r"lgpl ?v?2 1( only| or later)?", "lgpl-2.0": r"lgpl ?v?2( 0)?( only| or later)?", "lgpl": r"lgpl",
+    "gpl-3.0": r"gpl ?v?3( 0)?( only| or later)?", "gpl-2.0": r"gpl ?v?2( 0)?( only| or later)?", "gpl-1.0": r"gpl ?v?1( 0)?( only| or later)?", "gpl": r"(gnu )?gpl", "gfdl": r"gfdl( 1 [123])?( only| or later)?",
+    "apache-2.0": r"apache ?v?2( 0)?", "apache-1.1": r"apache 1 1", "apache": r"apache", "mit-0": r"mit 0", "mit": r"mit", "isc": r"isc", "zlib": r"zlib", "libpng": r"libpng( 2 0)?",
+    "bsd-2-clause": r"bsd 2 clause", "bsd-3-clause": r"bsd 3 clause", "bsd-4-clause": r"bsd 4 clause", "0bsd": r"0bsd", "bsd": r"bsd", "mpl-2.0": r"mpl ?v?2( 0)?", "mpl-1.1": r"mpl 1 1", "mpl": r"mpl",
+    "epl-2.0": r"epl ?v?2( 0)?", "epl-1.0": r"epl ?v?1( 0)?", "eupl-1.2": r"eupl 1 2", "cddl-1.0": r"cddl( 1 0)?", "cpl-1.0": r"cpl 1 0", "bsl-1.0": r"bsl 1 0", "artistic-2.0": r"artistic 2 0", "psf-2.0": r"(psf|python) 2 0",
+    "ofl-1.1": r"ofl( 1 1)?", "ms-pl": r"ms pl", "ms-rl": r"ms rl", "odbl": r"odbl( 1 0)?", "odc-by": r"odc by( 1 0)?", "pddl": r"pddl( 1 0)?",
+}
+NAME_FORMS = [(r"spdx license identifier ", 1.0), (r"(licensed|released|distributed|published|available) under (an? |the )?(terms of (an? |the )?)?", 0.9)]
+#: Labels and sentences that stand in the texts of licenses, from a word that is rare elsewhere.
+SENTENCES = [
+    ("bsl-1.0", r"permission is hereby granted free of charge to any person or organization"), ("mit", r"permission is hereby granted free of charge"),
+    ("isc", r"permission to use copy modify and (or )?distribute this software for any purpose"), ("bsd", r"redistribution and use in source and binary forms"),
+    ("gpl", r"redistribute it and or modify it under the terms of the gnu general public license"), ("zlib", r"altered source versions must be plainly marked"),
+    ("unlicense", r"unencumbered software released into the public domain"),
+]
+_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A document without any of these has no detection. Whatever may stand between words is allowed for.
-GATE = r"(?i)licen[cs]e|gplv[23]|wtfpl|cc0|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by"
+GATE = (rf"(?i)licen[cs]e|gplv[23]|wtfpl|cc0|cc{_GAP}by|permission{_GAP}(is|to)|redistribution{_GAP}and|altered{_GAP}source|unencumbered"
+        rf"|(released|distributed|published|available){_GAP}under")
 #: Words read from where a phrase opens: more than any rule's longest match.
 REACH = 28
 
@@ -62,6 +82,10 @@ def rule_table(spark: SparkSession) -> DataFrame:
         for label, signature in SIGNATURES.items():
             rank += 1
             rows += [(word, f"^{form}{signature} ", label, rank, certainty, False) for word in openings or [signature.split()[0].split("(")[0]]]
+    named = [(form + name, label, certainty) for form, certainty in NAME_FORMS for label, name in NAMES.items()]
+    for pattern, label, certainty in named + [(sentence, label, 0.9) for label, sentence in SENTENCES]:
+        rank += 1
+        rows += [(word, f"^{pattern} ", label, rank, certainty, False) for word in pattern.split()[0].strip("()").split("|")]
     return spark.createDataFrame(rows, "opening string, pattern string, label string, rank int, certainty double, phrase boolean")
 
 
