@@ -4,6 +4,8 @@ Prose splits into tokens of much the same length, seldom falls back to raw bytes
 evenly. Shouting, symbol litter, tables and encoding damage move one of the three figures. Each language
 gets a band for each figure, centred on the median of all its documents of about the same length. The
 figures are means over tokens, so a band narrows with the square root of a text's tokens, down to a floor.
+Where few documents have about the same length, the nearest lengths join in for the centre, and the floor rises
+with their distance. A language with a single text has nothing to compare it with, so only plain rules judge it.
 A text outside a band is rejected. Plain rules on length and repetition come first.
 
 A null or empty text has no words and fails the plain rules. Texts of a null language share a band.
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.encoding import piece_bpe
@@ -27,8 +29,8 @@ from podium.operators.lookup import join_null_safe, materialize
 BANDS = {"chars_per_token": 0.08, "byte_share": 0.05, "token_entropy": 0.03}
 #: Half-width of a band in standard deviations, as estimated from the median distance.
 REACH = 4.5
-#: Shorter texts are too noisy to be judged by their tokens.
-MIN_TOKENS = 128
+#: Texts that a centre is taken from at least, as far as the language has them.
+FEW = 30
 
 _SYMBOLS = byte_set(*[(ord(c), ord(c)) for c in "#*$%&|<>"])
 _LINE_END = byte_set((10, 10))
@@ -88,16 +90,28 @@ def measure(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     return docs.select("doc_id", "lang", "text").mapInArrow(run, schema)
 
 
+def _centres(figures: DataFrame) -> DataFrame:
+    """Medians for each lang and _size, from the nearest sizes that together have :data:`FEW` texts; _away is the farthest."""
+    sizes = materialize(figures.groupBy("lang", "_size").agg(F.count(F.lit(1)).alias("n")), "token-sizes")
+    near = join_null_safe(sizes.select("lang", "_size"), sizes.select("lang", F.col("_size").alias("_from"), "n"), ["lang"])
+    near = near.withColumn("_gap", F.abs(F.col("_size") - F.col("_from")))
+    closer = Window.partitionBy("lang", "_size").orderBy("_gap").rangeBetween(Window.unboundedPreceding, -1)
+    near = near.withColumn("_closer", F.coalesce(F.sum("n").over(closer), F.lit(0))).where(F.col("_closer") < FEW)
+    near = materialize(near.select("lang", F.col("_size").alias("_for"), F.col("_from").alias("_size"), "_gap"), "token-sizes")
+    medians = [F.percentile_approx(c, 0.5, 1000).alias(f"_mid_{c}") for c in BANDS]
+    taken = join_null_safe(figures, near, ["lang", "_size"])
+    return taken.groupBy("lang", F.col("_for").alias("_size")).agg(*medians, F.max("_gap").alias("_away"))
+
+
 def judge(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Figures of each document with ``base_failed``, ``odd_tokens`` (outside a band) and ``kept``."""
     figures = materialize(measure(docs, model_file), "token-figures").withColumn("_size", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))))
-    judged, root = F.col("n_tokens") >= MIN_TOKENS, F.sqrt("n_tokens")
-    centres = figures.where(judged).groupBy("lang", "_size").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"_mid_{c}") for c in BANDS])
-    placed = join_null_safe(figures, materialize(centres, "token-centres"), ["lang", "_size"], "left")
+    judged, root = F.col("n_tokens") > 0, F.sqrt("n_tokens")
+    placed = join_null_safe(figures, materialize(_centres(figures.where(judged)), "token-centres"), ["lang", "_size"], "left")
     distance = {c: F.abs(F.col(c) - F.col(f"_mid_{c}")) for c in BANDS}
     spreads = placed.where(judged).groupBy("lang").agg(*[F.percentile_approx(d * root, 0.5, 1000).alias(f"_far_{c}") for c, d in distance.items()])
     placed = join_null_safe(placed, materialize(spreads, "token-spreads"), ["lang"], "left")
-    odd = [distance[c] > F.greatest(REACH * 1.4826 * F.col(f"_far_{c}") / root, F.lit(floor)) for c, floor in BANDS.items()]
+    odd = [distance[c] > F.greatest(REACH * 1.4826 * F.col(f"_far_{c}") / root, floor * (1 + 2 * F.col("_away"))) for c, floor in BANDS.items()]
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     marked = placed.withColumn("base_failed", failed).withColumn("odd_tokens", F.coalesce(judged & (odd[0] | odd[1] | odd[2]), F.lit(False)))
     return marked.withColumn("kept", ~F.col("base_failed") & ~F.col("odd_tokens")).select(

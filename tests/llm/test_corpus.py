@@ -131,6 +131,16 @@ def test_quality_counts(docs, empty):
     assert fertility.judge(empty).count() == 0
 
 
+def test_short_texts_and_rare_lengths_are_judged_by_their_tokens(spark):
+    # made-up prose, and made-up encoding damage: one short text and one longer than all others
+    words = "the old house by river was sold last year to a young family who want garden and more light in every room of it".split()
+    prose = [" ".join(words[(i * k + k * k) % len(words)] for k in range(1, 41)) for i in range(1, 60)]
+    damage = [" ".join(chr(0x2500 + (i * 37 + k) % 120) * 2 + chr(0xA1 + k % 90) for k in range(i)) for i in (12, 900)]
+    rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate(prose + damage)], "doc_id long, text string, lang string")
+    odd = {r["doc_id"] for r in fertility.judge(rows).collect() if r["odd_tokens"]}
+    assert {59, 60} <= odd and len(odd) <= 4
+
+
 def test_toxicity_learns_word_starts(spark, empty):
     # invented labels: toxic texts hold words with an invented stem
     rows = [(i, " ".join(WORDS[(i * 7 + k) % 400] for k in range(30)) + (f" zorgel{i} zorgat you" if i % 4 == 0 else "")) for i in range(400)]
