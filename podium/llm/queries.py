@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm import decontamination, fertility, licenses, line_dedup, ngram_join, packing, pii, placement, repeated_text, toxicity
+from podium.session import checkpoint_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,9 +26,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training shard of every document."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
-    return placement.place_rows(docs, TRAINING_SHARDS)
+    """All documents, as read back from the training shards they were written to."""
+    path = os.path.join(checkpoint_dir(spark), "podium-tables", f"shards-{uuid.uuid4().hex}")
+    placement.write_shards(placement.place_rows(_table(spark, data_dir, "documents"), TRAINING_SHARDS), path)
+    return spark.read.parquet(path)
 
 
 def token_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from podium.llm import decontamination, fertility, licenses, line_dedup, ngram_join, packing, pii, placement, repeated_text, toxicity
+from podium.llm import decontamination, fertility, licenses, line_dedup, ngram_join, packing, pii, placement, queries, repeated_text, toxicity
 
 WORDS = [f"word{i}" for i in range(400)]
 BASE = " ".join(WORDS[:200])
@@ -160,6 +160,13 @@ def test_shards_are_even_and_stable(docs):
     assert placed.count() == len(TEXTS) and placed.columns == ["doc_id", "text", "lang", "slot", "shard"]
 
 
+def test_shards_hold_whole_documents(spark, docs, scratch_dir):
+    docs.drop("shard").write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = queries.document_shards(spark, scratch_dir)
+    assert {r["doc_id"]: r["text"] for r in rows.collect()} == dict(enumerate(TEXTS))
+    assert all(f"/shard={r['shard']}/" in r["file"] for r in rows.select("shard", F.input_file_name().alias("file")).collect())
+
+
 def test_repeated_passages_go_once(spark, empty):
     passage = " ".join(WORDS[:40])
     rows = [(1, "start " + passage), (2, passage + " end"), (3, None), (4, "short"), (5, "x" * 150)]
