@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, fertility, licenses, line_dedup, ngram_join, packing, pii, placement, repeated_text, toxicity
+from podium.llm import byte_bpe, decontamination, fertility, licenses, line_dedup, ngram_join, packing, pii, placement, repeated_text, toxicity
 from podium.session import checkpoint_dir
 
 
@@ -81,3 +81,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and the hash of what is left."""
     return repeated_text.remove_repeats(_table(spark, data_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and hash of every document's byte-level token ids, and the hash of what they decode to."""
+    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(_table(spark, data_dir, "documents")))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
