@@ -28,8 +28,8 @@ from podium.llm.text import Block, blocks
 
 #: Bytes of text whose new words are encoded together, and distinct words that a task remembers before it
 #: starts afresh. Both bound memory, not results.
-GATHER_BYTES = 32_000_000
-MAX_WORDS = 2_000_000
+GATHER_BYTES = 8_000_000
+MAX_WORDS = 1_000_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _BLANK, _APOSTROPHE = 0x20, 0x27
@@ -198,7 +198,7 @@ class ByteEncoder:
             # every word is handed on, so that forgetting in between loses none
             lengths = (ends - starts)[first]
             parts.append((keys, lengths, block.data[_ranges(starts[first], lengths)]))
-            held.append((batch, keys, inverse, block.per_row(block.row_of(starts))))
+            held.append((batch, keys, inverse.astype(np.int32), block.per_row(block.row_of(starts))))
             size += len(block.data)
             if size >= GATHER_BYTES:
                 yield from self._release(held, parts)
