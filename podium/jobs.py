@@ -55,6 +55,11 @@ def fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return entry_plans.clean_entries(read_entries(spark, data_dir), fill_age=True).audit
 
 
+def imputation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the cleaning's fill values miss known measures."""
+    return entry_plans.imputation_check(read_entries(spark, data_dir))
+
+
 # --- medal tables -----------------------------------------------------------------------
 
 def medal_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +143,19 @@ def top_teams_all_time_by_medals(spark: SparkSession, data_dir: str) -> DataFram
     return _integrated_top(spark, data_dir, by_medals=True)
 
 
+def medal_table_to_2021(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time medal table per region, the 2021 standings included by name."""
+    return medal_plans.medal_table_to_2021(
+        read_entries(spark, data_dir), read_table(spark, data_dir, "noc_regions"), read_table(spark, data_dir, "medal_standings"))
+
+
+def medal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a medal for every entry since 2000, learned from the Games before."""
+    from podium.plans.forecast import forecast_medals
+
+    return forecast_medals(read_entries(spark, data_dir))
+
+
 # --- questions --------------------------------------------------------------------------
 
 def participation_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,6 +458,15 @@ def average_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
                                               read_table(spark, data_dir, "sentiment_lexicon"))
 
 
+def saved_log_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save each topic's fetched texts as a CSV log, reload the logs and score every text in them."""
+    from podium.plans.sentiment import save_text_logs, score_text_logs
+
+    out_dir = out_dir or output_dir(spark, "saved_log_scores")
+    save_text_logs(read_table(spark, data_dir, "post_pages"), f"{out_dir}/logs")
+    return score_text_logs(spark, f"{out_dir}/logs", read_table(spark, data_dir, "sentiment_lexicon"), f"{out_dir}/scores")
+
+
 # --- batch job --------------------------------------------------------------------------
 
 def games_results_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -452,6 +479,16 @@ def games_results_etl(spark: SparkSession, data_dir: str, out_dir: str | None =
     return outputs.featured_rows
 
 
+def games_results_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the three inputs as CSV files, run the batch job on those and return the integrated medal table."""
+    from podium.plans.etl import CSV_INPUTS, read_csv_inputs, run_games_etl, write_csv_inputs
+
+    out_dir = out_dir or output_dir(spark, "games_results_from_csv")
+    write_csv_inputs({name: read_table(spark, data_dir, name) for name in CSV_INPUTS}, f"{out_dir}/inputs")
+    tables = read_csv_inputs(spark, f"{out_dir}/inputs")
+    return run_games_etl(*(tables[name] for name in CSV_INPUTS), out_dir).integrated_rows
+
+
 # --- streaming --------------------------------------------------------------------------
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

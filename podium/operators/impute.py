@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators.lookup import MAX_BROADCAST_ROWS, attach, join_null_safe, materialize
@@ -194,3 +194,42 @@ def fill_group_mean(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
 def fill_global_median(df: DataFrame, col: str) -> DataFrame:
     """Fill missing ``col`` with the median of all present values."""
     return fill_cascade(df, {}, [], overall={col: "median"}).filled
+
+
+def fill_errors(df: DataFrame, stats: Mapping[str, str], levels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """How far each level's fill values miss values that are known.
+
+    Every present value is compared with the statistic of the other present values in its group, the value it would
+    get if it alone were missing. ``levels`` maps a level's name to its keys, the first level's keys including all
+    others. Returns ``column_name, level, checked, mean_abs_error, rmse`` for every column and level; both errors
+    are null where no group has two values. Columns must be numeric, with NaN already null.
+
+    The rows are counted per value once. Without one value, the median of its group is one of at most three middle
+    values of the whole group, or lies between two of them, so cumulative counts suffice and no value needs a pass of
+    its own.
+    """
+    finest = list(next(iter(levels.values())))
+    long = df.select(*finest, *(F.col(c).cast("double").alias(c) for c in stats)).unpivot(finest, list(stats), "column_name", "v")
+    hist = materialize(long.where("v is not null").groupBy(*finest, "column_name", "v").agg(F.count(F.lit(1)).alias("w")), "histogram")
+    keys = lambda some: F.struct(*(F.when(F.lit(k in some), F.col(k)).alias(k) for k in finest)) if finest else F.struct(F.lit(0))
+    spread = hist.select("column_name", "v", "w", F.explode(F.array(*(F.struct(F.lit(name).alias("level"), keys(some).alias("group")) for name, some in levels.items()))).alias("x"))
+    group = ["column_name", "level", "group"]
+    counts = materialize(spread.groupBy("column_name", "x.level", "x.group", "v").agg(F.sum("w").alias("w")), "level-histogram")
+    # a window over the distinct values of a group, not over its rows
+    ordered = Window.partitionBy(*group).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("upto", F.sum("w").over(ordered))
+    totals = counts.groupBy(*group).agg(F.sum("w").alias("n"), F.sum(F.col("v") * F.col("w")).alias("total")).where("n > 1")
+    # ranks of the two middle values among the other n - 1, counted from 1; both are one value if n is even
+    low, high = F.floor(F.col("n") / 2), F.floor((F.col("n") + 1) / 2)
+    at = lambda rank: F.max(F.when((F.col("upto") - F.col("w") < rank) & (F.col("upto") >= rank), F.col("v")))
+    middles = ranked.join(totals, group).groupBy(*group).agg(at(low).alias("a"), at(low + 1).alias("b"), at(high).alias("c"), at(high + 1).alias("d"))
+    # a value at or below a rank moves the others there down by one
+    gone = F.col("upto")
+    median = (F.when(low < gone, F.col("a")).otherwise(F.col("b")) + F.when(high < gone, F.col("c")).otherwise(F.col("d"))) / 2
+    mean = (F.col("total") - F.col("v")) / (F.col("n") - 1)
+    medians = [c for c, s in stats.items() if s == "median"]
+    miss = F.col("v") - F.when(F.col("column_name").isin(medians), median).otherwise(mean)
+    found = ranked.join(totals, group).join(middles, group).withColumn("miss", miss).groupBy("column_name", "level").agg(
+        F.sum("w").alias("checked"), (F.sum(F.abs("miss") * F.col("w")) / F.sum("w")).alias("mean_abs_error"), F.sqrt(F.sum(F.col("miss") * F.col("miss") * F.col("w")) / F.sum("w")).alias("rmse"))
+    every = df.sparkSession.createDataFrame([(c, level) for c in stats for level in levels], "column_name string, level string")
+    return every.join(found, ["column_name", "level"], "left").withColumn("checked", F.coalesce("checked", F.lit(0)).cast("bigint"))

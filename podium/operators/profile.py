@@ -145,8 +145,8 @@ def _measure_stats(long: DataFrame) -> DataFrame:
 def histogram(df: DataFrame, cols: Sequence[str], max_bins: int = 50) -> DataFrame:
     """Equal-width, density-scaled histogram per column with an automatic bin count.
 
-    B = min(max_bins, ceil(range / (2 * IQR * n^(-1/3)))) when the IQR is positive, else
-    floor(sqrt(n)); one bin when all values are equal. Every bin 1..B gets a row, empty or
+    B = ceil(range / (2 * IQR * n^(-1/3))) when the IQR is positive, else floor(sqrt(n)), and at
+    most ``max_bins``; one bin when all values are equal. Every bin 1..B gets a row, empty or
     not; the maximum falls in the last bin.
     """
     long = _long_numeric(df, cols).where(F.col("value").isNotNull())
@@ -154,8 +154,8 @@ def histogram(df: DataFrame, cols: Sequence[str], max_bins: int = 50) -> DataFra
     iqr = F.col("q3") - F.col("q1")
     width = F.col("max") - F.col("min")
     bins = (F.when(width == 0, F.lit(1))
-            .when(iqr > 0, F.least(F.lit(max_bins), F.ceil(width / (2 * iqr * F.pow(F.col("n"), -1.0 / 3)))))
-            .otherwise(F.floor(F.sqrt(F.col("n"))))).cast("int")
+            .otherwise(F.least(F.lit(max_bins), F.when(iqr > 0, F.ceil(width / (2 * iqr * F.pow(F.col("n"), -1.0 / 3))))
+                               .otherwise(F.floor(F.sqrt(F.col("n"))))))).cast("int")
     # One row per column: bounded by the column list, so broadcasting it is safe.
     stats = F.broadcast(stats.select("column_name", "n", "min", "max", bins.alias("bins")))
     binned = long.join(stats, "column_name").select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import MEDALS, clean_medal
-from podium.operators.impute import FillResult, fill_cascade
+from podium.operators.impute import FillResult, fill_cascade, fill_errors
 from podium.sources.tables import normalise_entries
 
 #: Columns an entry must always have.
@@ -63,3 +63,9 @@ def clean_entries(entries: DataFrame, fill_age: bool = True) -> FillResult:
         overall={"age": "median"} if fill_age else None,
         overall_stage="age",
     )
+
+
+def imputation_check(entries: DataFrame) -> DataFrame:
+    """How far the cleaning's fill values miss known heights, weights and ages: by sport and sex, by sex, and overall."""
+    levels = {name: keys for name, keys in FILL_LEVELS} | {"overall": []}
+    return fill_errors(entries, {"height": "mean", "weight": "median", "age": "median"}, levels)

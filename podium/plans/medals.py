@@ -6,11 +6,11 @@ repeated row counts each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import MEDALS, bmi, is_medal
-from podium.operators.lookup import attach
+from podium.operators.lookup import attach, materialize
 from podium.operators.relational import category_tally, complete_rows, lookup_join, union_by_name
 
 
@@ -115,3 +115,40 @@ def career_totals_by_athlete(entries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entries"),
         F.count_if(is_medal("medal")).cast("bigint").alias("all_time_total"),
     )
+
+
+def find_names(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """For each distinct ``text`` the ``name`` whose words stand in it side by side and in order; texts without one are left out.
+
+    Words are runs of letters and digits, whatever their case. Of several names the one with most words counts, then
+    the first. Every stretch of words of a text, up to the longest name, is looked up, so texts and names are never
+    compared in pairs.
+    """
+    words = lambda c: F.regexp_extract_all(F.lower(F.col(c)), F.lit(r"[\p{L}\p{N}]+"), 0)
+    known = names.select("name").distinct().withColumn("words", words("name")).where(F.size("words") > 0)
+    known = materialize(known.select("name", F.size("words").alias("n"), F.array_join("words", " ").alias("phrase")), "names")
+    longest = known.agg(F.max("n")).first()[0] or 0
+    split = texts.select("text").distinct().withColumn("words", words("text")).where(F.size("words") > 0)
+    starts = split.select("text", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("at"))
+    ends = starts.select("text", "words", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(max(longest, 1)), F.size("words") - F.col("at") + 1))).alias("n"))
+    phrases = ends.select("text", F.array_join(F.slice("words", F.col("at"), F.col("n")), " ").alias("phrase"))
+    return phrases.join(known, "phrase").groupBy("text").agg(F.min_by("name", F.struct(-F.col("n"), F.col("name"))).alias("name"))
+
+
+def medal_table_to_2021(entries: DataFrame, regions: DataFrame, standings: DataFrame) -> DataFrame:
+    """All-time medals per region name up to 2021, best first: ``name, gold, silver, bronze, total, total_2021, place``.
+
+    Entries count under their code's region, or the code if it has none; a medal that a team won counts once, however
+    many members have it. The teams of the 2021 standings are matched to regions by name and else keep their own.
+    Equals share a place.
+    """
+    named = medal_rows(entries).join(regions.select("noc", "region"), "noc").select(F.coalesce("region", "noc").alias("name"), "games", "event", "team", "medal")
+    counts = [m.lower() for m in MEDALS]
+    won = named.distinct().groupBy("name").agg(*(F.count_if(F.col("medal") == m).alias(m.lower()) for m in MEDALS))
+    found = find_names(standings.select(F.col("team").alias("text")), regions.select(F.col("region").alias("name")).where("name is not null"))
+    later = standings.join(found.withColumnRenamed("text", "team"), "team", "left").select(F.coalesce("name", "team").alias("name"), *counts, F.col("total").alias("total_2021"))
+    both = won.withColumn("total_2021", F.lit(0)).unionByName(later).groupBy("name").agg(*(F.sum(c).alias(c) for c in [*counts, "total_2021"]))
+    # one row per region name, so ranking them all together is cheap
+    best = Window.orderBy(*(F.desc(c) for c in counts))
+    table = both.withColumn("total", sum(F.col(c) for c in counts)).where("total > 0")
+    return table.select("name", *counts, "total", "total_2021", F.rank().over(best).cast("bigint").alias("place"))

@@ -14,7 +14,7 @@ WITH e AS (
 ), b AS (
     SELECT *, CAST(CASE WHEN mx = mn THEN 1
                         WHEN q3 - q1 > 0 THEN least(50, ceil((mx - mn) / (2 * (q3 - q1) * pow(n, -1.0 / 3))))
-                        ELSE floor(sqrt(n)) END AS INTEGER) AS bins
+                        ELSE least(50, floor(sqrt(n))) END AS INTEGER) AS bins
     FROM s
 ), c AS (
     SELECT u.column_name,

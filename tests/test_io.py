@@ -40,7 +40,7 @@ def test_text_log_records_span_lines(spark, scratch_dir):
         for r in records:
             f.write('"' + r.replace('"', '""') + '"\r\n')
     got = [r["text"] for r in files.scan_text_log(spark, path).collect()]
-    assert got == records
+    assert sorted(got) == sorted(records)  # many tasks read a log, so its rows have no order
 
 
 def test_search_pages_from_json(spark, scratch_dir):
