@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm import decontamination, line_dedup, ngram_join, packing, toxicity
-from podium.operators.lookup import materialize
+from podium.operators.lookup import materialize, materialize_last
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,5 +54,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply :data:`STAGES` to the documents table; returns the packed pieces."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = materialize_last(spark, lambda: stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs

@@ -5,40 +5,84 @@ but its size is only known once it exists. :func:`materialize` writes it once as
 table in the session's shared checkpoint folder and reads it back: the lineage is cut (a lost
 executor never re-runs the aggregation), the work runs once (a reliable ``checkpoint()``
 would compute it twice), and the planner sees the table's real size. :func:`attach` then
-counts the stored rows (from parquet footers) and broadcasts the table only when it is within
-``max_broadcast_rows``; beyond that it leaves the join to a shuffle with adaptive skew
+looks at the stored size and rows (from the files and their footers) and broadcasts the table only
+when both are within their limits; beyond that it leaves the join to a shuffle with adaptive skew
 splitting, so nothing unbounded is ever shipped to every executor.
+
+A stored table also needs no shuffle files any more, so these are given up at once. A job that stores many
+tables on its way to a result wraps them in :func:`materialize_last`, which deletes them afterwards.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.session import checkpoint_dir
 
-#: Largest derived table broadcast to every executor, in rows. Statistics tables are a few
-#: numbers wide, so this keeps a broadcast well under 100 MB.
+#: Largest derived table broadcast to every executor, in rows and in bytes as stored.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32_000_000
+
+#: Tables stored inside the innermost :func:`materialize_last`.
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
+
+@contextmanager
+def _shuffles_given_up(spark: SparkSession) -> Iterator[None]:
+    """Queries that end inside leave no shuffle files behind."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Compute ``df`` once into a new parquet table in the shared folder; return the stored copy."""
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "podium-tables", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    with _shuffles_given_up(spark):
+        df.write.parquet(path)
+    if (stored := _stored.get()) is not None:
+        stored.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_last(spark: SparkSession, build: Callable[[], DataFrame], name: str = "table") -> DataFrame:
+    """:func:`materialize` what ``build()`` returns, then delete the tables that were stored on the way there."""
+    stored: list[str] = []
+    token = _stored.set(stored)
+    try:
+        result = build()
+        _stored.reset(token)
+        return materialize(result, name)
+    finally:
+        if _stored.get() is stored:
+            _stored.reset(token)
+        for path in stored:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def hint_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """A stored table, with a broadcast hint when its files are within both limits."""
+    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    small = size <= max_bytes and stored.count() <= max_rows
+    return (F.broadcast(stored) if small else stored), small
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Materialise ``df``; return it with a broadcast hint when it has at most ``max_rows`` rows."""
-    stored = materialize(df)
-    small = stored.count() <= max_rows
-    return (F.broadcast(stored) if small else stored), small
+    """Materialise ``df``; return it with a broadcast hint when it is small, and whether it is."""
+    return hint_if_small(materialize(df), max_rows)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", extra=None) -> DataFrame:
