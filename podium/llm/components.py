@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.lookup import materialize
+from podium.operators.lookup import materialize, materialize_last
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,6 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, then its smaller neighbours are. The number of links never grows and rounds are logarithmic in the
     number of nodes. The steps use minima and joins, so a node with very many links is no single task's.
     """
+    return materialize_last(links.sparkSession, lambda: _contract(links), "components")
+
+
+def _contract(links: DataFrame) -> DataFrame:
     edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = None
     while True:

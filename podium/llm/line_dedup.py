@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
 from podium.llm.text import SPACES, Block, blocks, byte_set, mix
-from podium.operators.lookup import broadcast_if_small, materialize
+from podium.operators.lookup import broadcast_if_small, hint_if_small, materialize, materialize_last
 
 #: Characters in a shingle, and the least similarity of linked lines as a fraction.
 SHINGLE = 5
@@ -177,7 +177,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = materialize(firsts, "distinct-lines")
     banded = lines.where(F.size("bands") > 0).select("line", F.explode("bands").alias("key"))
     lists = banded.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    listed = banded.join(broadcast_if_small(lists)[0], "key")
+    listed = materialize(banded.join(broadcast_if_small(lists)[0], "key"), "listed-lines")
     # two leaders for each list leave fewer groups to compare afterwards than one
     pairs = listed.select(F.explode(F.array("low", "high")).alias("a"), F.col("line").alias("b")).where("a <> b")
     pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-candidates")
@@ -208,7 +208,7 @@ def cut_lines(docs: DataFrame) -> DataFrame:
 
     A text of which nothing is left becomes empty.
     """
-    places, _ = broadcast_if_small(repeated_lines(docs))
+    places, _ = hint_if_small(materialize_last(docs.sparkSession, lambda: repeated_lines(docs), "repeated-lines"))
     columns = [c for c in docs.columns if c not in ("n_lines", "n_cut", "places")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

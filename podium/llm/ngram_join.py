@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.components import check_pairs, connected_components
 from podium.llm.text import SPACES, Block, blocks, mix, ngrams
-from podium.operators.lookup import broadcast_if_small, materialize
+from podium.operators.lookup import broadcast_if_small, materialize, materialize_last
 
 #: Words in a shingle, and the least similarity of a link as a fraction.
 SHINGLE = 5
@@ -177,6 +177,10 @@ def _texts_to_sets(docs: DataFrame) -> DataFrame:
 
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Each document's doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
+    return materialize_last(docs.sparkSession, lambda: _group_documents(docs), "similar-documents")
+
+
+def _group_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     summaries = materialize(_summaries(docs), "set-summaries")
     members = summaries.where("part is null")
@@ -195,7 +199,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     first = lists.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     first = materialize(marked(marked(first, "a"), "b").where(_may_link("a_mark", "b_mark")).select("a", "b"), "candidates")
     links = materialize(check_pairs(first, elements(first), SIMILARITY), "set-links")
-    found = materialize(connected_components(links), "components")
+    found = connected_components(links)
 
     # lists whose members are still apart: compare across components
     placed = _open_lists(lists, found).select("key", "id", "component")
@@ -204,7 +208,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rest = placed.join(other, "key").where((F.col("component") < F.col("other")) & _may_link("a_mark", "b_mark"))
     rest = materialize(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
     more = check_pairs(rest, elements(rest), SIMILARITY)
-    found = materialize(connected_components(links.union(more)), "components")
+    found = connected_components(links.union(more))
 
     named = classes.join(found.withColumnRenamed("node", "id"), "id", "left").select("n", "f", "g", F.coalesce("component", "id").alias("component"))
     return members.join(named, ["n", "f", "g"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))

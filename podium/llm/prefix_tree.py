@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.lookup import materialize
+from podium.operators.lookup import materialize, materialize_last
 from podium.operators.relational import number_rows
 
 #: Depths in a band.
@@ -120,6 +120,10 @@ def build_tree(turns: DataFrame, conversations: DataFrame | None = None, height:
     saved_tokens (bytes of text that members need not repeat, over its subtree) and ends_sha256 (hash of the
     members that end there). Without conversations there are no nodes.
     """
+    return materialize_last(turns.sparkSession, lambda: _build(turns, conversations, height), "prefix-tree")
+
+
+def _build(turns: DataFrame, conversations: DataFrame | None, height: int) -> DataFrame:
     ordered = order_turns(turns)
     keys = _hash(F.concat(F.octet_length("role").cast("string"), F.lit(":"), F.col("role"), F.col("text")))
     rows = materialize(ordered.select("conv_id", F.col("position").alias("depth"), "n_turns", keys.alias("key"), F.octet_length("text").alias("n_bytes")), "turns")

@@ -28,8 +28,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, as read back from the training shards they were written to."""
     path = os.path.join(checkpoint_dir(spark), "podium-tables", f"shards-{uuid.uuid4().hex}")
-    placement.write_shards(placement.place_rows(_table(spark, data_dir, "documents"), TRAINING_SHARDS), path)
-    return spark.read.parquet(path)
+    placed = placement.place_rows(_table(spark, data_dir, "documents"), TRAINING_SHARDS)
+    placement.write_shards(placed, path)
+    # an empty table leaves no file to take the columns from
+    return spark.read.schema(placed.schema).parquet(path)
 
 
 def token_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.text import Block, blocks
-from podium.operators.lookup import broadcast_if_small, materialize
+from podium.operators.lookup import broadcast_if_small, materialize, materialize_last
 
 #: Bytes of a repeated string, and of the substrings that anchor it.
 LENGTH = 100
@@ -75,9 +75,8 @@ def _strings(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "parts").mapInArrow(run, "doc_id long, at long, key long")
 
 
-def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
-    """Per document: n_bytes, n_removed, n_spans, kept_sha256 and, with ``keep_text``, the bytes left (``kept``)."""
-    docs = docs.select("doc_id", "text")
+def _find_repeats(docs: DataFrame) -> DataFrame:
+    """Per document, the starts of repeated strings: ``at`` and the number ``n`` of neighbouring ones from there."""
     every = materialize(_anchored(docs), "stretches")
     shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
     every = materialize(every.join(shared, "anchor"), "shared-stretches")
@@ -88,7 +87,13 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     owners = strings.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("owner"), F.count(F.lit(1)).alias("times")).where("times > 1")
     later = strings.join(owners, "key").where(F.struct("doc_id", "at") != F.col("owner")).select("doc_id", "at", F.lit(1).alias("n"))
     copies = every.join(firsts, ["anchor", "whole"]).where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") != F.col("first.at"))).select("doc_id", "at", "n")
-    cuts = copies.union(later).groupBy("doc_id").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
+    return copies.union(later).groupBy("doc_id").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
+
+
+def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Per document: n_bytes, n_removed, n_spans, kept_sha256 and, with ``keep_text``, the bytes left (``kept``)."""
+    docs = docs.select("doc_id", "text")
+    cuts = materialize_last(docs.sparkSession, lambda: _find_repeats(docs), "repeats")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):

@@ -167,6 +167,11 @@ def test_shards_hold_whole_documents(spark, docs, scratch_dir):
     assert all(f"/shard={r['shard']}/" in r["file"] for r in rows.select("shard", F.input_file_name().alias("file")).collect())
 
 
+def test_shards_of_an_empty_table(spark, empty, scratch_dir):
+    empty.drop("shard").write.parquet(f"{scratch_dir}/documents.parquet")
+    assert queries.document_shards(spark, scratch_dir).count() == 0
+
+
 def test_repeated_passages_go_once(spark, empty):
     passage = " ".join(WORDS[:40])
     rows = [(1, "start " + passage), (2, passage + " end"), (3, None), (4, "short"), (5, "x" * 150)]
