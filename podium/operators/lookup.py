@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -34,23 +34,31 @@ MAX_BROADCAST_BYTES = 32_000_000
 _stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
 
 
+#: How tables are stored: queries leave no shuffle files behind, and Python tasks get their rows in batches of a
+#: few megabytes, however long the texts are.
+_STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
+
 @contextmanager
-def _shuffles_given_up(spark: SparkSession) -> Iterator[None]:
-    """Queries that end inside leave no shuffle files behind."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, "true")
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Compute ``df`` once into a new parquet table in the shared folder; return the stored copy."""
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "podium-tables", f"{name}-{uuid.uuid4().hex}")
-    with _shuffles_given_up(spark):
+    with _settings(spark, _STORE_SETTINGS):
         df.write.parquet(path)
     if (stored := _stored.get()) is not None:
         stored.append(path)
