@@ -75,16 +75,21 @@ def _strings(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "parts").mapInArrow(run, "doc_id long, at long, key long")
 
 
-def _find_repeats(docs: DataFrame) -> DataFrame:
-    """Per document, the starts of repeated strings: ``at`` and the number ``n`` of neighbouring ones from there."""
+def _shared_stretches(docs: DataFrame) -> DataFrame:
     every = materialize(_anchored(docs), "stretches")
     shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
-    every = materialize(every.join(shared, "anchor"), "shared-stretches")
+    return every.join(shared, "anchor")
+
+
+def _find_repeats(docs: DataFrame) -> DataFrame:
+    """Per document, the starts of repeated strings: ``at`` and the number ``n`` of neighbouring ones from there."""
+    every = materialize_last(docs.sparkSession, lambda: _shared_stretches(docs), "shared-stretches")
     firsts = materialize(every.groupBy("anchor", "whole").agg(F.min(F.struct("doc_id", "at", "n")).alias("first")), "first-stretches")
     mixed = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
     parts = firsts.join(mixed, "anchor").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.at", "first.n")).alias("parts"))
     strings = materialize(_strings(docs.join(broadcast_if_small(parts)[0], "doc_id")), "strings")
     owners = strings.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("owner"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    owners = materialize(owners, "first-strings")
     later = strings.join(owners, "key").where(F.struct("doc_id", "at") != F.col("owner")).select("doc_id", "at", F.lit(1).alias("n"))
     copies = every.join(firsts, ["anchor", "whole"]).where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") != F.col("first.at"))).select("doc_id", "at", "n")
     return copies.union(later).groupBy("doc_id").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
