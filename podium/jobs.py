@@ -308,6 +308,11 @@ def athlete_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/leaderboard")
 
 
+def winning_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of consecutive editions of an event that one committee won."""
+    return q.winning_streaks(read_entries(spark, data_dir))
+
+
 def athlete_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One settled record per athlete id, with contradictions and namesakes."""
     return q.athlete_registry(read_entries(spark, data_dir))
@@ -357,6 +362,15 @@ def approx_weight_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("sex", "sport", F.col("n").cast("bigint").alias("n"), "median_weight")
 
 
+def profile_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each year's value counts of height, weight and age; profile all entries up to each year from them."""
+    from podium.plans import yearly_profile
+
+    out_dir = out_dir or output_dir(spark, "profile_by_year")
+    yearly_profile.store_value_counts(read_entries(spark, data_dir), f"{out_dir}/value-counts")
+    return yearly_profile.profile_by_year(spark, f"{out_dir}/value-counts")
+
+
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density-scaled equal-width histogram of raw height, weight and age."""
     return profile.histogram(read_entries(spark, data_dir), schemas.MEASURE_COLUMNS)
@@ -467,6 +481,20 @@ def saved_log_scores(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return score_text_logs(spark, f"{out_dir}/logs", read_table(spark, data_dir, "sentiment_lexicon"), f"{out_dir}/scores")
 
 
+def search_sample_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and mean scores of all posts that each run could see, and of those that its saved pages hold."""
+    from podium.plans.public_mood import search_sample_check as check
+
+    return check(*(read_table(spark, data_dir, t) for t in ("posts", "post_pages", "topic_rules", "sentiment_lexicon")))
+
+
+def sentiment_vs_medals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's mean post sentiment beside its team's medals."""
+    from podium.plans.public_mood import sentiment_vs_medals as compare
+
+    return compare(*(read_table(spark, data_dir, t) for t in ("posts", "topic_rules", "sentiment_lexicon", "medal_standings")))
+
+
 # --- batch job --------------------------------------------------------------------------
 
 def games_results_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -258,3 +258,22 @@ def frequent_athlete_history(entries: DataFrame, k: int = 10) -> DataFrame:
         "medals",
         F.sum("medals").over(running).cast("bigint").alias("medals_to_date"),
     ).orderBy("athlete_id", "year")
+
+
+def winning_streaks(entries: DataFrame) -> DataFrame:
+    """Every run of at least two consecutive editions of an event that one committee won: ``event, noc, first_games,
+    last_games, wins, current`` (whether it includes the event's last edition).
+
+    Entries are first reduced to one row per event, edition and committee, so the windows run over an event's
+    editions, however many members a winning team has.
+    """
+    fielded = materialize(entries.groupBy("event", "games", "noc").agg(F.min("year").alias("year"), F.max(F.coalesce(F.col("medal") == "Gold", F.lit(False))).alias("won")), "fielded")
+    by_event = Window.partitionBy("event")
+    editions = fielded.groupBy("event", "games").agg(F.min("year").alias("year")).select(
+        "event", "games", F.row_number().over(by_event.orderBy("year", "games")).alias("edition"), F.count(F.lit(1)).over(by_event).alias("editions"))
+    won = fielded.where("won").select("event", "noc", "games").join(editions, ["event", "games"])
+    # within a streak, the edition's number grows as fast as the number of wins
+    streak = F.col("edition") - F.row_number().over(Window.partitionBy("event", "noc").orderBy("edition"))
+    return won.withColumn("streak", streak).groupBy("event", "noc", "streak").agg(
+        F.min_by("games", "edition").alias("first_games"), F.max_by("games", "edition").alias("last_games"),
+        F.count(F.lit(1)).alias("wins"), (F.max("edition") == F.max("editions")).alias("current")).where("wins >= 2").drop("streak")
