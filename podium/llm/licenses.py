@@ -12,6 +12,8 @@ findings of all of them.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ SIGNATURES = {
     "agpl-3.0": r"gnu affero general public license( version)? v?3( 0)?", "agpl": r"gnu affero general public license",
     "lgpl-3.0": r"gnu lesser general public license( version)? v?3( 0)?", "lgpl-2.1": r"gnu lesser general public license( version)? v?2 1", "lgpl": r"gnu (lesser|library) general public license",
     "gpl-3.0": r"gnu general public license( version)? v?3( 0)?", "gpl-2.0": r"gnu general public license( version)? v?2( 0)?", "gpl": r"gnu general public license",
-    "gfdl": r"gnu free documentation license", "gpl-3.0-short": r"gplv3", "gpl-2.0-short": r"gplv2",
+    "gfdl": r"gnu free documentation license",
     "apache-2.0": r"apache( software)? license( version)? v?2( 0)?", "apache-1.1": r"apache( software)? license( version)? 1 1", "apache": r"apache( software)? license",
     "mit-0": r"mit no attribution license", "mit": r"mit license", "expat": r"expat license",
     "bsd-2-clause": r"bsd (2|two) clause( simplified)? license", "bsd-3-clause": r"bsd (3|three) clause( new| revised)? license", "0bsd": r"bsd zero clause license", "bsd": r"bsd( style)? license",
@@ -58,6 +60,10 @@ NAMES = {
     "ofl-1.1": r"ofl( 1 1)?", "ms-pl": r"ms pl", "ms-rl": r"ms rl", "odbl": r"odbl( 1 0)?", "odc-by": r"odc by( 1 0)?", "pddl": r"pddl( 1 0)?",
 }
 NAME_FORMS = [(r"spdx license identifier ", 1.0), (r"(licensed|released|distributed|published|available) under (an? |the )?(terms of (an? |the )?)?", 0.9)]
+#: What makes a short name count when it stands behind the name, as in "Apache-2.0 license" or "MIT licensed".
+NAME_ENDING = r" licen[cs]ed?"
+#: Labels and abbreviations that count anywhere.
+ABBREVIATIONS = [("gpl-3.0", r"gplv3( or later)?"), ("gpl-2.0", r"gplv2( or later)?")]
 #: Labels and sentences that stand in the texts of licenses, from a word that is rare elsewhere.
 SENTENCES = [
     ("bsl-1.0", r"permission is hereby granted free of charge to any person or organization"), ("mit", r"permission is hereby granted free of charge"),
@@ -73,6 +79,14 @@ GATE = (rf"(?i)licen[cs]e|gplv[23]|wtfpl|cc0|cc{_GAP}by|permission{_GAP}(is|to)|
 REACH = 28
 
 
+def _openings(pattern: str) -> list[str]:
+    """Words with which a match of the pattern may open; "gpl ?v?3" also opens with "gplv3" and "gpl3"."""
+    first, _, rest = pattern.partition(" ")
+    words = re.sub(r"\(.*|\)", "", first).split("|") if not first.startswith("(") else first.strip("()").split("|")
+    version = re.match(r"\?v\?(\d)", rest)
+    return words + [word + joint + version[1] for word in words for joint in ("v", "") if version]
+
+
 def rule_table(spark: SparkSession) -> DataFrame:
     """One row for each rule and word that opens it: opening, pattern, label, rank, certainty, phrase (bool)."""
     rows = [(phrase.split()[0], f"^{phrase} ", label, 10_000, 0.6, True) for phrase, label in PHRASES.items()]
@@ -83,9 +97,11 @@ def rule_table(spark: SparkSession) -> DataFrame:
             rank += 1
             rows += [(word, f"^{form}{signature} ", label, rank, certainty, False) for word in openings or [signature.split()[0].split("(")[0]]]
     named = [(form + name, label, certainty) for form, certainty in NAME_FORMS for label, name in NAMES.items()]
-    for pattern, label, certainty in named + [(sentence, label, 0.9) for label, sentence in SENTENCES]:
+    named += [(name.removeprefix("(gnu )?") + NAME_ENDING, label, 0.8) for label, name in NAMES.items()]
+    named += [(abbreviation, label, 0.6) for label, abbreviation in ABBREVIATIONS] + [(sentence, label, 0.9) for label, sentence in SENTENCES]
+    for pattern, label, certainty in named:
         rank += 1
-        rows += [(word, f"^{pattern} ", label, rank, certainty, False) for word in pattern.split()[0].strip("()").split("|")]
+        rows += [(word, f"^{pattern} ", label, rank, certainty, False) for word in _openings(pattern)]
     return spark.createDataFrame(rows, "opening string, pattern string, label string, rank int, certainty double, phrase boolean")
 
 

@@ -116,7 +116,8 @@ def test_license_labels(spark, empty):
     {"SPDX-License-Identifier: Apache-2.0": "apache-2.0", "// SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: GPL-3.0-only\nint x;": "gpl-3.0"},
     {"It is licensed under MIT.": "mit", "Released under the GPL-2.0": "gpl-2.0", "published under the terms of the BSD-3-Clause": "bsd-3-clause", "published by MIT": ""},
     {"Permission is hereby granted, free of charge, to any person": "mit", "Redistribution and use in source and binary forms, with or without": "bsd", "with permission": ""},
-], ids=["identifiers", "short names", "sentences"])
+    {"GPLv3": "gpl-3.0", "under GPLv2 or later": "gpl-2.0", "Apache-2.0 license": "apache-2.0", "It is MIT licensed.": "mit", "LGPLv3 licence": "lgpl-3.0", "a GPL license": "gpl", "gfdl licensed": "gfdl", "a license for apache pilots": ""},
+], ids=["identifiers", "short names", "sentences", "names before the word license"])
 def test_license_rule_families(spark, cases):
     rows = licenses.label_documents(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).collect()
     assert {list(cases)[r["doc_id"]]: r["labels"] for r in rows} == cases
