@@ -80,12 +80,12 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a text column and the offset of each row in them, starting at 0."""
+    """The bytes of a text or binary column and the offset of each row in them, starting at 0."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string())
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"")
     _, offsets, data = column.buffers()
     rows = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     if data is None or not len(rows):

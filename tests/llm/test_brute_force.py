@@ -31,6 +31,7 @@ def texts() -> list[str | None]:
             at = draw.randrange(len(text))
             text = text[:at] + draw.choice(["", "zz", " new "]) + text[at + 1 :]
         made += [text] * draw.choice([1, 1, 2])
+    made += ["a" * 230, "ab " * 90, "ba " * 90]
     return made
 
 
@@ -71,7 +72,8 @@ def test_linked_documents(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("max_bucket", [10_000, 2], ids=["sorted", "large buckets counted"])
+def test_repeated_passages(docs, texts, max_bucket):
     seen, kept = set(), []
     for text in texts:
         data = (text or "").encode()
@@ -81,7 +83,7 @@ def test_repeated_passages(docs, texts):
                 gone.update(range(k, k + 100))
             seen.add(data[k : k + 100])
         kept.append(bytes(b for k, b in enumerate(data) if k not in gone))
-    got = {r["doc_id"]: bytes(r["kept"]) for r in repeated_text.remove_repeats(docs, keep_text=True).collect()}
+    got = {r["doc_id"]: bytes(r["kept"]) for r in repeated_text.remove_repeats(docs, keep_text=True, max_bucket=max_bucket).collect()}
     assert got == dict(enumerate(kept))
 
 
