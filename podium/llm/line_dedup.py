@@ -25,8 +25,9 @@ from podium.operators.lookup import broadcast_if_small, hint_if_small, materiali
 #: Characters in a shingle, and the least similarity of linked lines as a fraction.
 SHINGLE = 5
 SIMILARITY = (4, 5)
-#: Bands of a signature and MinHash values in a band: a pair at the least similarity is found in 99.7 of 100 cases.
-BANDS, ROWS = 8, 3
+#: Bands of a signature and MinHash values in a band: a pair at the least similarity shares a band in 99.7 of 100
+#: cases, lines that are half alike in 38, and those that share a tenth of their shingles in fewer than 1 of 5,000.
+BANDS, ROWS = 15, 5
 #: 64-bit words of a line's parity bits.
 PARITY_WORDS = 8
 #: Members of a long list that one task compares with as many others.
