@@ -495,6 +495,27 @@ def sentiment_vs_medals(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare(*(read_table(spark, data_dir, t) for t in ("posts", "topic_rules", "sentiment_lexicon", "medal_standings")))
 
 
+def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score of each topic's posts with and without each lexicon word."""
+    from podium.plans.public_mood import sentiment_drivers as drivers
+
+    return drivers(*(read_table(spark, data_dir, t) for t in ("posts", "topic_rules", "sentiment_lexicon")))
+
+
+def score_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's score as first recorded and as late pages have changed it since."""
+    from podium.plans.public_mood import score_revisions as revisions
+
+    return revisions(*(read_table(spark, data_dir, t) for t in ("post_pages", "topic_rules", "sentiment_lexicon")))
+
+
+def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each original post spread through direct and indirect reposts."""
+    from podium.plans.reposts import repost_cascades as cascades
+
+    return cascades(read_table(spark, data_dir, "posts"))
+
+
 # --- batch job --------------------------------------------------------------------------
 
 def games_results_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

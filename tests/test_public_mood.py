@@ -78,3 +78,35 @@ def test_a_new_year_reads_no_older_entries(spark, scratch_dir):
     newest = {r["column_name"]: r[3:] for r in after if r["year"] == last}
     whole = {r["column_name"]: r[1:] for r in jobs.describe_numeric(spark, data_dir()).collect()}
     assert_same_rows(newest.values(), [whole[c] for c in newest])
+
+
+def test_words_behind_a_mood(spark, scored):
+    folder, score, matched, posts = scored
+    words = {r["token"] for r in read_table(spark, folder, "sentiment_lexicon").where("kind = 'word'").collect()}
+    texts = {t: {re.sub(r"^[\W_]+|[\W_]+$", "", p).lower() for p in t.split()} for _, t in posts.values()}
+    expected = []
+    for topic, ids in matched.items():
+        for word in words:
+            used = [posts[p][1] for p in ids if len(word) > 1 and word in texts[posts[p][1]]]
+            others = [posts[p][1] for p in ids if not (len(word) > 1 and word in texts[posts[p][1]])]
+            if used:
+                expected.append((topic, word, len(used), _mean([score[t] for t in used]), len(others), _mean([score[t] for t in others])))
+    rounded = lambda rows: [tuple(round(v, 9) + 0.0 if isinstance(v, float) else v for v in r) for r in rows]
+    assert_same_rows(rounded(jobs.sentiment_drivers(spark, folder).collect()), rounded(expected))
+
+
+def test_first_and_later_records(spark, scored):
+    folder, score, matched, _ = scored
+    hits = [(p["topic"], p["run_ts"].date(), p["fetched_at"], score.get(h["text"], 0.0) if h and h["text"] else 0.0)
+            for p in read_table(spark, folder, "post_pages").collect() for h in p["data"] or []]
+    expected = []
+    for topic in matched:
+        own = [h[1:] for h in hits if h[0] == topic]
+        for k in range(184):
+            day = dt.date(2021, 7, 2) + dt.timedelta(k)
+            final = [h for h in own if h[0] <= day]
+            first = [s for _, at, s in final if at.date() <= day]
+            late = max((at for _, at, _ in final if at.date() > day), default=None)
+            expected.append((topic, day, len(first), _mean(first), len(final), _mean([s for *_, s in final]), late))
+    rounded = lambda rows: [tuple(round(v, 9) + 0.0 if isinstance(v, float) else v for v in r) for r in rows]
+    assert_same_rows(rounded(jobs.score_revisions(spark, folder).collect()), rounded(expected))
