@@ -221,6 +221,26 @@ def test_rerun_with_fewer_posts_equals_a_fresh_run(spark, scratch_dir):
     assert sorted(map(tuple, series.collect())) == sorted(map(tuple, want))
 
 
+def test_days_in_any_order_log_each_post_once(spark, scratch_dir):
+    from podium.plans.sentiment import daily_sentiment, run_day
+
+    folder = data_dir("sf0.001")
+    posts, rules, lexicon = (read_table(spark, folder, t) for t in ("posts", "topic_rules", "sentiment_lexicon"))
+    first, last = dt.date(2021, 7, 2), dt.date(2021, 7, 4)
+    fewer = posts.where(F.crc32("post_id") % 2 == 0)
+
+    def logged(path):
+        log = spark.read.parquet(f"{path}/log").where("post_id is not null")
+        return sorted(map(tuple, log.select("topic", "run_date", "rank", "post_id", "text").collect()))
+
+    want = daily_sentiment(posts, rules, lexicon, f"{scratch_dir}/whole", first, last, dedupe=True).collect()
+    # the first day runs last; before that, a run of it missed half of the posts
+    for day, seen in ((last, posts), (first, fewer), (dt.date(2021, 7, 3), posts), (first, posts)):
+        series = run_day(seen, rules, lexicon, f"{scratch_dir}/days", day, first, dedupe=True)
+    assert logged(f"{scratch_dir}/days") == logged(f"{scratch_dir}/whole")
+    assert sorted(map(tuple, series.collect())) == sorted(map(tuple, want))
+
+
 def test_dates_do_not_depend_on_the_session_time_zone(spark):
     folder = data_dir("sf0.001")
     utc = {name: sorted(map(repr, getattr(jobs, name)(spark, folder).collect()))
