@@ -1,11 +1,7 @@
-"""Connected components of a graph given as a table of links, and exact checks of candidate pairs."""
+"""Connected components of a graph given as a table of links."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,26 +33,3 @@ def _contract(links: DataFrame) -> DataFrame:
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
         state = now
-
-
-def check_pairs(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets overlap by at least ``share`` (numerator, denominator) of their union.
-
-    ``sets`` has id and items, the sorted 64-bit hashes of a set as bytes.
-    """
-    top, bottom = share
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(bottom * common >= top * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    node = dict(pairs.dtypes)["a"]
-    left = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
-    return left.join(sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(run, f"a {node}, b {node}")

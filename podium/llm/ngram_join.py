@@ -9,8 +9,9 @@ other begins is the size at which the expected work is least. Sets near the boun
 Equal sets are one node. A list with many members first links them all to one leader; only members that are
 still in different components afterwards are compared with each other. Each set has a row of bits, each the
 parity of the number of its elements that fall there: two sets differ in at least as many elements as bits, so
-a pair with too many different bits is dropped before its sets are read. Every other candidate is checked on
-its whole sets, and no link that joins two components is lost.
+a pair with too many different bits is dropped before its texts are read. A short row serves for pairs within a
+list, a longer one, which grows with the set, for those that pass. Every other candidate is checked on its whole
+texts, and no link that joins two components is lost.
 
 A null text, or one without words, has an empty set and is alone. A text of fewer words than a shingle has
 one element. Rows that repeat a doc_id must repeat its text.
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.components import check_pairs, connected_components
+from podium.llm.components import connected_components
 from podium.llm.text import SPACES, Block, blocks, mix, ngrams
 from podium.operators.lookup import broadcast_if_small, materialize, materialize_last
 
@@ -36,7 +37,7 @@ SIMILARITY = (4, 5)
 SKETCH_SIZE, SKETCH_PARTS = 1 << 20, 64
 #: No set larger than this is found by subsets.
 MOST_FOR_SUBSETS = 64
-#: 64-bit words of a set's parity bits.
+#: 64-bit words of a set's short row of parity bits, a power of two.
 PARITY_WORDS = 8
 
 
@@ -96,16 +97,24 @@ def _sketch(summaries: DataFrame) -> np.ndarray:
     return np.concatenate([sums[p] for p in sorted(sums)]) if sums else np.zeros(SKETCH_SIZE, np.int64)
 
 
-def _parities(grams: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
-    """For each of ``n`` sets, whether an odd number of its elements falls on each bit."""
-    words = np.zeros(n * PARITY_WORDS, np.uint64)
-    place = grams >> np.uint64(32)
-    np.bitwise_xor.at(words, rows * PARITY_WORDS + (place // np.uint64(64) % np.uint64(PARITY_WORDS)).astype(np.int64), np.uint64(1) << place % np.uint64(64))
-    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * PARITY_WORDS), pa.array(words.view(np.int64)))
+def _parities(grams: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """For each set, whether an odd number of its elements falls on each bit: in a short row, and in one of at least two bits an element.
+
+    The number of bits is a power of two, and a row folded in half is the row of half as many bits.
+    """
+    words = np.maximum(PARITY_WORDS, 1 << np.ceil(np.log2(np.maximum(sizes, 1) / 32)).clip(0).astype(np.int64))
+    ends = np.cumsum(words)
+    bits = np.zeros(words.sum(), np.uint64)
+    place = (grams >> np.uint64(32)).astype(np.int64)
+    np.bitwise_xor.at(bits, (ends - words)[rows] + place // 64 % words[rows], np.uint64(1) << (place % 64).astype(np.uint64))
+    short = np.bitwise_xor.reduceat(bits.reshape(-1, PARITY_WORDS), (ends - words) // PARITY_WORDS) if len(sizes) else bits
+    offsets = np.concatenate([[0], ends])
+    long = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets * 8), pa.py_buffer(bits)])
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PARITY_WORDS), pa.array(short.ravel().view(np.int64))), long.cast(pa.binary())
 
 
 def _beginnings(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
-    """Of each set, its rarest elements in order (one more than a link needs), the cost of either way to find it and its parity bits."""
+    """Of each set, its rarest elements in order (one more than a link needs), the cost of either way to find it and its rows of parity bits."""
     top, bottom = SIMILARITY
     usual = int(np.median(sketch))
     rank = np.minimum(np.maximum(sketch - usual, 0), 2**31 - 1).astype(np.int32)
@@ -121,10 +130,10 @@ def _beginnings(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
             chosen = order[place < take[rows]]
             scan = np.bincount(rows[chosen], often[chosen] + 1.0, len(sizes))
             offsets = np.concatenate([[0], np.cumsum(take)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(scan), pa.array(take * (take - 1) / 2), pa.ListArray.from_arrays(pa.array(offsets), pa.array(grams[chosen].view(np.int64))), _parities(grams, rows, len(sizes))],
-                                             ["id", "n", "scan", "subsets", "first", "parity"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(scan), pa.array(take * (take - 1) / 2), pa.ListArray.from_arrays(pa.array(offsets), pa.array(grams[chosen].view(np.int64))), *_parities(grams, rows, sizes)],
+                                             ["id", "n", "scan", "subsets", "first", "parity", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, n long, scan double, subsets double, first array<long>, parity array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "id long, n long, scan double, subsets double, first array<long>, parity array<long>, bits binary")
 
 
 def _boundary(sets: DataFrame) -> int:
@@ -135,18 +144,18 @@ def _boundary(sets: DataFrame) -> int:
 
 
 def _lists(sets: DataFrame, boundary: int) -> DataFrame:
-    """The lists in which each set is found: key, id and n."""
+    """The lists in which each set is found: key and id."""
     top, bottom = SIMILARITY
     single = F.slice("first", 1, F.greatest(F.size("first") - 1, F.lit(1)))
-    heavy = sets.where(bottom * F.col("n") >= top * boundary).select(F.explode(single).alias("key"), "id", "n")
+    heavy = sets.where(bottom * F.col("n") >= top * boundary).select(F.explode(single).alias("key"), "id")
     light = sets.where(F.col("n") <= boundary).select(F.explode(F.expr(
-        "flatten(transform(first, (x, i) -> transform(slice(first, i + 2, size(first)), y -> xxhash64(least(x, y), greatest(x, y)))))")).alias("key"), "id", "n")
+        "flatten(transform(first, (x, i) -> transform(slice(first, i + 2, size(first)), y -> xxhash64(least(x, y), greatest(x, y)))))")).alias("key"), "id")
     return heavy.unionByName(light)
 
 
 def _open_lists(lists: DataFrame, found: DataFrame) -> DataFrame:
-    """The lists (key, id, n) whose members lie in different components, with each member's component."""
-    placed = lists.join(found.withColumnRenamed("node", "id"), "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
+    """The lists (key, id) whose members lie in different components, with each member's component."""
+    placed = lists.join(found.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     return placed.join(apart, "key", "left_semi")
 
@@ -159,20 +168,46 @@ def _may_link(x: str, y: str) -> Column:
     return (bottom * F.least(n, m) >= top * F.greatest(n, m)) & ((bottom + top) * differ <= (bottom - top) * (n + m))
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with one of the ``ids``; their texts are shuffled only if the ids are too many to broadcast."""
-    return docs.join(broadcast_if_small(ids)[0], "doc_id", "left_semi")
-
+def _few_differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b), of sets with sizes that allow a link, whose long rows of parity bits allow it too."""
+    top, bottom = SIMILARITY
 
-def _texts_to_sets(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            grams, sizes = shingle_sets(Block(batch.column("text")))
-            offsets = np.concatenate([[0], np.cumsum(sizes)]) * 8
-            raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(grams)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), raw.cast(pa.binary())], ["id", "items"])
+        for batch in batches:
+            keep = []
+            for size, x, y in zip(batch.column("size").to_pylist(), batch.column("x"), batch.column("y")):
+                short, long = sorted((np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), key=len)
+                differ = int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)).sum())
+                keep.append((bottom + top) * differ <= (bottom - top) * size)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, items binary")
+    side = lambda node, bits: sets.select(F.col("id").alias(node), F.col("n").alias(f"{node}_n"), F.col("bits").alias(bits))
+    both = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
+    return both.select("a", "b", (F.col("a_n") + F.col("b_n")).alias("size"), "x", "y").mapInArrow(run, "a long, b long")
+
+
+def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The stored ``pairs`` (a, b) of documents whose sets are similar enough.
+
+    Texts travel to their pairs, since their sets take several times the room.
+    """
+    top, bottom = SIMILARITY
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "x"):
+            (x, x_sizes), (y, y_sizes) = (shingle_sets(Block(batch.column(c))) for c in ("x", "y"))
+            keep = []
+            for mine, other in zip(np.split(x, np.cumsum(x_sizes)[:-1]), np.split(y, np.cumsum(y_sizes)[:-1])):
+                both = np.concatenate([mine, other])
+                both.sort(kind="stable")
+                common = int((both[1:] == both[:-1]).sum())
+                keep.append(bottom * common >= top * (len(both) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    ids, small = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = docs.join(ids, "doc_id", "left_semi") if small else docs
+    left = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
+    return left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -187,18 +222,21 @@ def _group_documents(docs: DataFrame) -> DataFrame:
     classes = members.where("n > 0").groupBy("n", "f", "g").agg(F.min("doc_id").alias("id"))
     classes = materialize(classes, "set-classes")
     # a set that only one size of near neighbours could match still has to be looked at, so all classes go on
-    kept = _only(docs, classes.select(F.col("id").alias("doc_id")))
-    sets = materialize(_beginnings(kept, _sketch(summaries)), "set-beginnings")
-    lists = _lists(sets, _boundary(sets))
+    copies, small = broadcast_if_small(members.join(classes, ["n", "f", "g"]).where("doc_id <> id").select("doc_id").distinct())
+    # texts are never shuffled to leave out copies: if these are many, their sets are left out instead
+    sets = _beginnings(docs.join(copies, "doc_id", "left_anti") if small else docs, _sketch(summaries)).where("n > 0")
+    sets = materialize(sets if small else sets.join(copies.withColumnRenamed("doc_id", "id"), "id", "left_anti"), "set-beginnings")
+    # one shuffle serves both the members of a list and their number
+    lists = _lists(sets, _boundary(sets)).repartition("key")
     shared = lists.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("leader")).where("members > 1")
-    lists = materialize(lists.join(shared, "key").select("key", "id", "n", "leader"), "shared-lists")
+    lists = materialize(lists.join(shared, "key").select("key", "id", "leader"), "shared-lists")
 
     marks = sets.select("id", F.struct("n", "parity").alias("mark"))
     marked = lambda rows, side: rows.join(marks.select(F.col("id").alias(side), F.col("mark").alias(f"{side}_mark")), side)
-    elements = lambda pairs: materialize(_texts_to_sets(_only(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())), "candidate-sets")
     first = lists.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    first = materialize(marked(marked(first, "a"), "b").where(_may_link("a_mark", "b_mark")).select("a", "b"), "candidates")
-    links = materialize(check_pairs(first, elements(first), SIMILARITY), "set-links")
+    first = marked(marked(first, "a"), "b").where(_may_link("a_mark", "b_mark")).select("a", "b")
+    first = materialize(_few_differences(first, sets), "candidates")
+    links = materialize(_links(first, docs), "set-links")
     found = connected_components(links)
 
     # lists whose members are still apart: compare across components
@@ -206,9 +244,9 @@ def _group_documents(docs: DataFrame) -> DataFrame:
     placed = materialize(marked(placed.withColumnRenamed("id", "a"), "a"), "open-lists")
     other = placed.select("key", F.col("a").alias("b"), F.col("a_mark").alias("b_mark"), F.col("component").alias("other"))
     rest = placed.join(other, "key").where((F.col("component") < F.col("other")) & _may_link("a_mark", "b_mark"))
-    rest = materialize(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
-    more = check_pairs(rest, elements(rest), SIMILARITY)
-    found = connected_components(links.union(more))
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rest = materialize(_few_differences(rest, sets), "candidates")
+    found = connected_components(links.union(_links(rest, docs)))
 
     named = classes.join(found.withColumnRenamed("node", "id"), "id", "left").select("n", "f", "g", F.coalesce("component", "id").alias("component"))
     return members.join(named, ["n", "f", "g"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))

@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,6 +37,17 @@ def test_near_copies_share_a_component(docs, empty):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_long_texts_are_read_only_for_near_copies(spark):
+    # made-up words: a near copy of a long text, and one that shares two thirds of it
+    words = [f"w{i}" for i in range(3000)]
+    texts = [words, words[:2900], words[:2000] + [f"x{i}" for i in range(1000)], words[:30]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = ngram_join._beginnings(docs, np.zeros(ngram_join.SKETCH_SIZE, np.int64))
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [tuple(r) for r in ngram_join._few_differences(pairs, sets).collect()] == [(0, 1)]
+    assert {r["doc_id"]: r["component_id"] for r in ngram_join.similar_documents(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 3}
+
+
 def test_packing_places_every_token_once(docs, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     rows = packing.pack_documents(docs, capacity=256).collect()
