@@ -2,7 +2,7 @@
 
 Reads entries, regions and standings; cleans weight and height (age is left as it is);
 derives medal regions, the integrated medal table and featured entries; writes all four as
-CSV folders with a header (a rerun overwrites each; no index column; full precision).
+folders of gzipped CSV files with a header (a rerun overwrites each; no index column; full precision).
 
 Entries are cleaned and featured once into one wide stored table, and every output is a scan of the
 columns it needs from there. The inputs may be any tables, or the CSV files of :func:`read_csv_inputs`.

@@ -66,6 +66,15 @@ def test_csv_round_trip_keeps_values(spark, scratch_dir):
     assert [tuple(r) for r in back] == sorted([tuple(r) for r in df.collect()], key=lambda r: r[1])
 
 
+def test_csv_folders_take_little_room(spark, scratch_dir):
+    df = spark.range(20_000).select(F.col("id").cast("string").alias("s"), F.lit("Rowing Women's Coxed Eights").alias("event"))
+    for name, write in (("plain", files.write_csv),):
+        path = os.path.join(scratch_dir, name)
+        write(df, path)
+        assert sum(e.stat().st_size for e in os.scandir(path)) < 20_000 * 12
+        assert files.scan_csv(spark, path, "s string, event string").distinct().count() == 20_000
+
+
 def test_validation_quarantines_with_first_reason(spark):
     # Made-up rows, each breaking one rule.
     good = (1, "A", "M", 20.0, 180.0, 80.0, "T", "TTT", "2000 Summer", 2000, "Summer", "C", "S", "E", "NA")
