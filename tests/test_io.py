@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from podium import jobs, schemas
 from podium.plans import entries as entry_plans
 from podium.sources import files
+from podium.sources.records import write_records
 
 from conftest import assert_same_rows, data_dir
 
@@ -68,7 +69,7 @@ def test_csv_round_trip_keeps_values(spark, scratch_dir):
 
 def test_csv_folders_take_little_room(spark, scratch_dir):
     df = spark.range(20_000).select(F.col("id").cast("string").alias("s"), F.lit("Rowing Women's Coxed Eights").alias("event"))
-    for name, write in (("plain", files.write_csv),):
+    for name, write in (("plain", files.write_csv), ("quoted", write_records)):
         path = os.path.join(scratch_dir, name)
         write(df, path)
         assert sum(e.stat().st_size for e in os.scandir(path)) < 20_000 * 12
