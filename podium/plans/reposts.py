@@ -22,6 +22,18 @@ def _beginning(text: str, length: str) -> Column:
     return text_key(F.substring(F.col(text), F.lit(1), F.col(length)))
 
 
+def _head(text: str, step: Column) -> Column:
+    """Short key of the first ``step`` characters. Two beginnings with one key only add lengths to look up."""
+    return F.xxhash64(step, F.substring(F.col(text), F.lit(1), step))
+
+
+def _heads(posts: DataFrame) -> DataFrame:
+    """``post_id, head`` for the first 1, 2, 4, 8, ... characters of each text; the texts would be repeated for each."""
+    steps = F.sequence(F.lit(0), F.floor(F.log2(F.length("text")) + 1e-9).cast("int"))
+    heads = F.transform(steps, lambda k: _head("text", F.pow(F.lit(2), k).cast("int")))
+    return posts.where("text <> ''").select("post_id", F.explode(heads).alias("head"))
+
+
 def repost_parents(posts: DataFrame) -> DataFrame:
     """``post_id, author_id, created_at, parent_id``: every repost whose original is among ``posts``.
 
@@ -33,13 +45,11 @@ def repost_parents(posts: DataFrame) -> DataFrame:
     copies = reposts.groupBy("copy_id").agg(F.any_value("copy").alias("copy")).withColumn("n", F.length("copy"))
     copies = copies.withColumn("step", F.pow(F.lit(2), F.floor(F.log2("n") + 1e-9)).cast("int"))
     # a beginning of ``step`` characters is shared by copies of at most ``step`` different lengths
-    lengths, _ = broadcast_if_small(copies.groupBy("step", _beginning("copy", "step").alias("head")).agg(F.collect_set("n").alias("lengths")))
+    lengths, _ = broadcast_if_small(copies.groupBy(_head("copy", F.col("step")).alias("head")).agg(F.collect_set("n").alias("lengths")))
 
-    texts = posts.groupBy(text_key("text").alias("text_id")).agg(F.any_value("text").alias("text"), F.min(F.struct("created_at", "post_id")).alias("first"))
-    steps = F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.length("text")) + 1e-9).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
-    headed = texts.where("text <> ''").withColumn("step", F.explode(steps)).withColumn("head", _beginning("text", "step"))
-    met = headed.join(lengths, ["step", "head"]).withColumn("n", F.explode("lengths")).where(F.col("n") <= F.length("text"))
-    originals = met.groupBy(_beginning("text", "n").alias("copy_id")).agg(F.min("first").alias("first"))
+    met = _heads(posts).join(lengths, "head").groupBy("post_id").agg(F.array_distinct(F.flatten(F.collect_list("lengths"))).alias("lengths"))
+    starts = posts.join(met, "post_id").withColumn("n", F.explode("lengths")).where(F.col("n") <= F.length("text"))
+    originals = starts.groupBy(_beginning("text", "n").alias("copy_id")).agg(F.min(F.struct("created_at", "post_id")).alias("first"))
     found = reposts.join(originals, "copy_id").where(F.col("first.created_at") < F.col("created_at"))
     return found.select("post_id", "author_id", "created_at", F.col("first.post_id").alias("parent_id"))
 

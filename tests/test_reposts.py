@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from podium.plans.reposts import repost_cascades
+from podium.plans.reposts import _heads, repost_cascades
 from podium.sources.tables import read_table
 
 from conftest import assert_same_rows, data_dir
@@ -48,3 +48,13 @@ def test_chains_ties_and_cut_copies(spark):
     assert_same_rows(got, _expected(rows))
     assert max(r["depth"] for r in got) == 4
     assert repost_cascades(posts.limit(0)).collect() == []
+
+
+def test_beginnings_leave_texts_behind(spark):
+    # made-up posts: texts of 9, 8, 1 and no characters
+    heads = _heads(spark.createDataFrame([("a", "Gold now!"), ("b", "Gold now"), ("c", "G"), ("d", "")], "post_id string, text string"))
+    assert dict(heads.dtypes) == {"post_id": "string", "head": "bigint"}
+    found = {}
+    for r in heads.collect():
+        found.setdefault(r["post_id"], set()).add(r["head"])
+    assert len(found["a"]) == 4 and found["a"] == found["b"] > found["c"] and "d" not in found
