@@ -143,10 +143,12 @@ def athlete_registry(entries: DataFrame) -> DataFrame:
     ranked, so an athlete or a name with very many rows is no single task's.
     """
     rows = entries.withColumn("name", F.trim(F.regexp_replace("name", " +", " ")))
+    # sets are joined before and after one shuffle; several distinct counts would shuffle every entry once for each
+    different = lambda column: F.size(F.collect_set(column)).cast("long")
     careers = rows.groupBy("athlete_id").agg(
         F.min("year").alias("first_year"), F.max("year").alias("last_year"),
-        F.count_distinct("games").alias("games"), F.count_distinct("event").alias("events"), F.count_distinct("team").alias("teams"),
-        F.count_distinct(F.when(is_medal("medal"), F.struct("games", "event", "medal"))).alias("medals"))
+        different("games").alias("games"), different("event").alias("events"), different("team").alias("teams"),
+        different(F.when(is_medal("medal"), F.struct("games", "event", "medal"))).alias("medals"))
     settled = materialize(careers.join(_most_frequent(rows, "name"), "athlete_id").join(_most_frequent(rows, "sex"), "athlete_id"), "athletes")
     shared = settled.groupBy("name").agg((F.count(F.lit(1)) - 1).alias("namesakes"))
     return settled.join(shared, "name").select(

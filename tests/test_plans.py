@@ -9,6 +9,7 @@ import io
 import pytest
 
 from podium import jobs
+from podium.plans import questions
 
 from conftest import data_dir
 
@@ -74,3 +75,10 @@ def test_association_sees_a_constant_measure_through_summing_errors(spark):
     assert (row["n"], row["r"], row["slope"]) == (4, None, None)
     row = association(spark.createDataFrame([(1.0, 2), (2.0, 4), (3.0, 6)], "x double, y long"), "x", "y").first()
     assert row["r"] == pytest.approx(1) and row["slope"] == pytest.approx(2)
+
+
+def test_registry_shuffles_no_entry_once_per_counted_column(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(questions, "materialize", lambda df, name: stored.append(df) or df)
+    jobs.athlete_registry(spark, data_dir("sf0.001"))
+    assert len(stored) == 1 and "Expand" not in plan_of(stored[0])
