@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
-from podium.llm.text import SPACES, Block, blocks, byte_set, mix
+from podium.llm.text import SPACES, Block, blocks, byte_set, mix, text_buffers
 from podium.operators.lookup import broadcast_if_small, hint_if_small, materialize, materialize_last
 
 #: Characters in a shingle, and the least similarity of linked lines as a fraction.
@@ -28,8 +28,8 @@ SIMILARITY = (4, 5)
 #: Bands of a signature and MinHash values in a band: a pair at the least similarity shares a band in 99.7 of 100
 #: cases, lines that are half alike in 38, and those that share a tenth of their shingles in fewer than 1 of 5,000.
 BANDS, ROWS = 15, 5
-#: 64-bit words of a line's parity bits.
-PARITY_WORDS = 8
+#: 64-bit words of a line's parity bits: for all lines with a list, and for those in lists that two leaders don't settle.
+PARITY_WORDS, MANY_WORDS = 8, 32
 #: Members of a long list that one task compares with as many others.
 SLICE = 4096
 
@@ -134,17 +134,23 @@ def _check_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return left.join(texts.select(F.col("id").alias("b"), F.col("item").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def _parities(lines: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each line's set and a row of bits, each the parity of the number of shingles that fall there."""
+    keys = _line_sets(lines)
+    rows = (keys >> np.uint64(44)).astype(np.int64)
+    bits = np.zeros(len(lines) * words, np.uint64)
+    np.bitwise_xor.at(bits, rows * words + (keys % np.uint64(words)).astype(np.int64), np.uint64(1) << (keys >> np.uint64(8)) % np.uint64(64))
+    return np.bincount(rows, minlength=len(lines)), bits.reshape(-1, words)
+
+
 def _marks(texts: DataFrame) -> DataFrame:
-    """Of each line its id and mark: the size n of its set and bits, each the parity of the number of shingles that fall there."""
+    """Of each line its id and mark: the size n of its set and its parity bits."""
     words = [f"p{k}" for k in range(PARITY_WORDS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "item"):
-            keys = _line_sets(batch.column("item"))
-            n = np.bincount((keys >> np.uint64(44)).astype(np.int64), minlength=batch.num_rows)
-            word, bit = keys % np.uint64(PARITY_WORDS), np.uint64(1) << (keys >> np.uint64(8)) % np.uint64(64)
-            bits = [np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), np.cumsum(n) - n) for k in range(PARITY_WORDS)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n), *[pa.array(b.view(np.int64)) for b in bits]], ["id", "n", *words])
+            n, bits = _parities(batch.column("item"), PARITY_WORDS)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n), *[pa.array(b.view(np.int64)) for b in bits.T.copy()]], ["id", "n", *words])
 
     return texts.mapInArrow(run, "id long, n long, " + ", ".join(f"{w} long" for w in words)).select("id", F.struct("n", *words).alias("mark"))
 
@@ -157,18 +163,71 @@ def _may_link(x: str, y: str) -> Column:
     return (bottom * F.least(n, m) >= top * F.greatest(n, m)) & ((bottom + top) * differ <= (bottom - top) * (n + m))
 
 
-def _pairs_apart(members: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``members`` (key, line) of one list that are in different ``groups`` and may be similar."""
-    placed = members.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
-    placed = materialize(placed.join(apart.select("key", F.ceil(F.col("n") / SLICE).cast("int").alias("slices")), "key"), "open-lists")
-    placed = placed.join(marks.withColumnRenamed("id", "line"), "line").withColumn("slice", F.pmod(F.xxhash64("line"), "slices").cast("int"))
-    # every slice of a list meets every slice, each two in a group of their own
-    every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    one = placed.select("key", F.col("slice").alias("i"), every.alias("j"), F.col("line").alias("a"), F.col("mark").alias("a_mark"), "component")
-    other = placed.select("key", every.alias("i"), F.col("slice").alias("j"), F.col("line").alias("b"), F.col("mark").alias("b_mark"), F.col("component").alias("other"))
-    pairs = one.join(other, ["key", "i", "j"]).where((F.col("component") < F.col("other")) & _may_link("a_mark", "b_mark"))
-    return materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-candidates")
+def _long_marks(texts: DataFrame) -> DataFrame:
+    """Of each line its id, the size n of its set and a longer row of parity bits."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "item"):
+            n, bits = _parities(batch.column("item"), MANY_WORDS)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n), pa.array([row.tobytes() for row in bits], pa.binary())], ["line", "n", "bits"])
+
+    return texts.mapInArrow(run, "line long, n long, bits binary")
+
+
+def _meet(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) of lines that may be similar: in each run of equal ``key``, ``i`` and ``j``, those ``outside`` and all others."""
+    top, bottom = SIMILARITY
+    key, i, j, line, component, n = (batch.column(c).to_numpy() for c in ("key", "i", "j", "line", "component", "n"))
+    outside = batch.column("outside").to_numpy(zero_copy_only=False)
+    bits = text_buffers(batch.column("bits"))[0].view(np.uint64).reshape(-1, MANY_WORDS)
+    new = np.flatnonzero((key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])) + 1
+    for low, high in zip([0, *new], [*new, len(key)]):
+        few, many = low + np.flatnonzero(outside[low:high]), low + np.flatnonzero(~outside[low:high])
+        step = max(1, 2**15 // max(len(many), 1))
+        for start in range(0, len(few), step):
+            some = few[start : start + step]
+            least, most = np.minimum.outer(n[some], n[many]), np.maximum.outer(n[some], n[many])
+            x, y = np.nonzero(np.not_equal.outer(component[some], component[many]) & (bottom * least >= top * most))
+            x, y = some[x], many[y]
+            differ = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1, dtype=np.int64)
+            near = (bottom + top) * differ <= (bottom - top) * (n[x] + n[y])
+            a, b = line[x[near]], line[y[near]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def _pairs_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``members`` (key, line) of one list that are in different ``groups`` and may be similar.
+
+    At least one line of such a pair is outside the list's largest group, so only those lines meet all others.
+    """
+    placed = materialize(members.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line")), "placed-lines")
+    sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    apart = sizes.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"))
+    apart = apart.where("groups > 1").select("key", "largest", F.ceil(F.col("n") / SLICE).cast("int").alias("slices"))
+    placed = materialize(placed.join(apart, "key"), "open-lists")
+    marks = _long_marks(texts.join(placed.select(F.col("line").alias("id")).distinct(), "id", "left_semi"))
+    placed = placed.join(marks, "line").withColumn("slice", F.pmod(F.xxhash64("line"), "slices").cast("int"))
+    # every slice of a list meets the lines outside in every slice, each two in a run of their own
+    outside = F.array(F.lit(False), F.when(F.col("component") != F.col("largest"), True))
+    placed = placed.withColumn("outside", F.explode(outside)).where("outside is not null").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    i, j = (F.when(F.col("outside"), F.col(x)).otherwise(F.col(y)) for x, y in (("other", "slice"), ("slice", "other")))
+    placed = placed.select("key", i.alias("i"), j.alias("j"), "line", "component", "n", "bits", "outside")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for batch in (b for b in batches if b.num_rows):
+            last = [batch.column(c)[-1].as_py() for c in ("key", "i", "j")]
+            same = np.logical_and.reduce([batch.column(c).to_numpy() == v for c, v in zip(("key", "i", "j"), last)])
+            start = int(np.argmax(same))
+            if start or rest and [rest[-1].column(c)[-1].as_py() for c in ("key", "i", "j")] != last:
+                yield from _meet(pa.concat_batches([*rest, batch.slice(0, start)]))
+                rest = []
+            rest.append(batch.slice(start))
+        if rest:
+            yield from _meet(pa.concat_batches(rest))
+
+    pairs = placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(run, "a long, b long")
+    return materialize(pairs.distinct(), "line-candidates")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -176,9 +235,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = materialize(_signatures(docs), "lines")
     firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
     firsts = materialize(firsts, "distinct-lines")
-    banded = lines.where(F.size("bands") > 0).select("line", F.explode("bands").alias("key"))
-    lists = banded.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    listed = materialize(banded.join(broadcast_if_small(lists)[0], "key"), "listed-lines")
+    # one shuffle serves both the members of a list and its leaders
+    banded = lines.where(F.size("bands") > 0).select("line", F.explode("bands").alias("key")).repartition("key")
+    # the key gives each list an order of its own: a line in several lists meets other leaders in each
+    place = F.col("line").bitwiseXOR(F.col("key"))
+    lists = banded.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
+    lists = lists.select("key", *[F.col(c).bitwiseXOR(F.col("key")).alias(c) for c in ("low", "high")])
+    listed = materialize(banded.join(lists.hint("shuffle_hash"), "key"), "listed-lines")
     # two leaders for each list leave fewer groups to compare afterwards than one
     pairs = listed.select(F.explode(F.array("low", "high")).alias("a"), F.col("line").alias("b")).where("a <> b")
     pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-candidates")
@@ -192,7 +255,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     groups = connected_components(links).select(F.col("node").alias("line"), "component")
     # the leaders have met all others of their lists
     members = listed.where("line <> low and line <> high").select("key", "line").distinct()
-    more = materialize(_check_lines(_pairs_apart(members, groups, marks), texts), "line-links")
+    more = materialize(_check_lines(_pairs_apart(members, groups, texts), texts), "line-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more)).select(F.col("node").alias("line"), "component")
     # a line that stands once and is like no other is never cut

@@ -101,6 +101,19 @@ def test_near_copies_within_a_family_of_half_alike_lines(spark):
     assert min(cut) >= 300 and len(cut) >= 297
 
 
+def test_lines_left_apart_meet_without_pairs_that_are_not_alike(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SLICE", 16)
+    # made-up long lines: one frame with ends of their own, too different for a link, and a near copy of one line
+    noise = lambda i: "".join(hashlib.sha256(f"{i} {k}".encode()).hexdigest() for k in range(8))
+    lines = [noise(-1)[:415] + noise(i)[:65] for i in range(60)]
+    lines.append(lines[5][:-20] + noise(99)[:20])
+    assert 0.75 < _line_similarity(lines[5], lines[6]) < 0.79 and _line_similarity(lines[5], lines[60]) > 0.9
+    texts = spark.createDataFrame(list(enumerate(lines)), "id long, item string")
+    members = texts.select(F.lit(7).cast("long").alias("key"), F.col("id").alias("line"))
+    groups = texts.where("id < 40").select(F.col("id").alias("line"), F.lit(0).cast("long").alias("component"))
+    assert [tuple(r) for r in line_dedup._pairs_apart(members, groups, texts).collect()] == [(5, 60)]
+
+
 def test_one_changed_letter_in_a_line_of_usual_length(spark):
     line = "The museum opens at nine and closes at five on all weekdays"
     rows = [(1, line), (2, line.replace("closes", "cl0ses")), (3, "Bring your own lunch, since the cafe is shut for the winter")]
