@@ -70,7 +70,7 @@ def _bands(block: Block, a: np.ndarray, b: np.ndarray, lines: np.ndarray) -> np.
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """Every line: doc_id, at (its first byte), line (hash) and bands; only the first in a block has bands."""
+    """Every line: doc_id, at (its first byte), end, line (hash) and bands; only the first in a block has bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -83,8 +83,8 @@ def _signatures(docs: DataFrame) -> DataFrame:
             sizes[first] = BANDS
             offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array(rows)), pa.array(a - block.offsets[rows]), pa.array(keys.view(np.int64)),
-                pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1).view(np.int64)))], ["doc_id", "at", "line", "bands"])
+                batch.column("doc_id").take(pa.array(rows)), pa.array(a - block.offsets[rows]), pa.array(b - block.offsets[rows]), pa.array(keys.view(np.int64)),
+                pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1).view(np.int64)))], ["doc_id", "at", "end", "line", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, at long, line long, bands array<long>")
 
@@ -231,7 +231,7 @@ def _pairs_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> Dat
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Places of the lines to cut: doc_id and places (first bytes of lines), for every text that loses one."""
+    """Places of the lines to cut: doc_id and places (at and end of each, in order), for every text that loses one."""
     lines = materialize(_signatures(docs), "lines")
     firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
     firsts = materialize(firsts, "distinct-lines")
@@ -263,8 +263,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     grouped = materialize(grouped, "line-groups")
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))
     keepers, _ = broadcast_if_small(grouped.join(kept, "component").select("line", "kept"))
-    cut = lines.select("doc_id", "at", "line").join(keepers, "line").where(F.struct("doc_id", "at") != F.col("kept"))
-    return cut.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    cut = lines.select("doc_id", "at", "end", "line").join(keepers, "line").where(F.struct("doc_id", "at") != F.col("kept"))
+    return cut.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("at", "end"))).alias("places"))
+
+
+def _without(text: Column, places: Column) -> Column:
+    """``text`` without the lines at ``places`` and one line end for each."""
+    size = F.octet_length(text).cast("long")
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(places, lambda p: p["end"] + 1))
+    ends = F.concat(F.transform(places, lambda p: p["at"]), F.array(size))
+    spans = F.zip_with(starts, ends, lambda a, b: F.struct((a + 1).cast("int").alias("at"), F.greatest(b - a, F.lit(0)).cast("int").alias("size")))
+    # the text's bytes are a variable of the outer function, so that they are not copied for every span
+    join = lambda raw: F.array_join(F.transform(spans, lambda s: F.substring(raw, s["at"], s["size"]).cast("string")), "")
+    left = F.transform(F.array(text.cast("binary")), join)[0]
+    return F.when(F.element_at(places, -1)["end"] < size, left).otherwise(F.regexp_replace(left, r"\n\z", ""))
 
 
 def cut_lines(docs: DataFrame) -> DataFrame:
@@ -274,22 +286,7 @@ def cut_lines(docs: DataFrame) -> DataFrame:
     """
     places, _ = hint_if_small(materialize_last(docs.sparkSession, lambda: repeated_lines(docs), "repeated-lines"))
     columns = [c for c in docs.columns if c not in ("n_lines", "n_cut", "places")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            counts = [sum(not (not line or line.isspace()) for line in (text or "").encode().split(b"\n")) for text in texts]
-            for i, places in enumerate(batch.column("places").to_pylist()):
-                if places:
-                    cuts, at, kept = set(places), 0, []
-                    for line in texts[i].encode().split(b"\n"):
-                        if at not in cuts:
-                            kept.append(line)
-                        at += len(line) + 1
-                    texts[i] = b"\n".join(kept).decode()
-            arrays = {c: batch.column(c) for c in columns} | {"text": pa.array(texts, pa.string()), "n_lines": pa.array(counts, pa.int64()), "n_cut": batch.column("n_cut")}
-            yield pa.RecordBatch.from_pydict(arrays)
-
-    joined = docs.select(*columns).join(places, "doc_id", "left").select(*columns, F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_cut"), "places")
-    schema = docs.select(*columns, F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_cut")).schema
-    return joined.mapInArrow(run, schema)
+    kept = {"text": F.when(F.col("places").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("places"))).alias("text")}
+    n_lines = F.coalesce(F.regexp_count("text", F.lit(r"\S[^\n]*")), F.lit(0)).cast("long")
+    joined = docs.select(*columns).join(places, "doc_id", "left")
+    return joined.select(*[kept.get(c, c) for c in columns], n_lines.alias("n_lines"), F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_cut"))

@@ -68,7 +68,10 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slice record batches so that each slice holds at most ``size`` bytes of text or one row."""
+    """Slice record batches so that each slice holds at most ``size`` bytes of text or one row.
+
+    Python workers outlive their tasks, so memory that Arrow keeps for later is given back at the end.
+    """
     for batch in batches:
         offsets = text_buffers(batch.column(column))[1]
         start, n = 0, batch.num_rows
@@ -84,6 +87,7 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary())
+    pa.default_memory_pool().release_unused()
     if column.null_count:
         column = column.fill_null(b"")
     _, offsets, data = column.buffers()

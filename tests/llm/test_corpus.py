@@ -122,6 +122,15 @@ def test_one_changed_letter_in_a_line_of_usual_length(spark):
 
 
 def test_personal_data_positions(spark, empty):
+def test_lines_are_cut_where_the_texts_are(spark):
+    rows = [(1, "one line\n\nnaïve second\nthird"), (2, "\none line\nown\n third \nthird"), (3, "third\n"), (4, "one line"), (5, None), (6, "\n\nthird"), (7, "one line\nthird\nnaïve second\nß")]
+    found = line_dedup.cut_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r["doc_id"]: (r["text"], r["n_lines"], r["n_cut"]) for r in found.collect()}
+    assert got == {1: (rows[0][1], 3, 0), 2: ("\nown\n third ", 4, 2), 3: ("", 1, 1), 4: ("", 1, 1), 5: (None, 0, 0), 6: ("\n", 1, 1), 7: ("ß", 4, 3)}
+    # whole texts in batches for Python would take much of a worker's memory
+    assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()
+
+
     text = "\u4f60 mail a.b@ex.org, call +1 (555) 010-0199 or 10.0.0.1, not 10.0.0.999; card 4111 1111 1111 1111"  # made up
     row = pii.list_personal_data(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).where("doc_id = 1").first()
     spans = [s.split(":") for s in row["base_spans"].split(",")]
