@@ -62,8 +62,9 @@ def _bands(block: Block, a: np.ndarray, b: np.ndarray, lines: np.ndarray) -> np.
     # every other range is a line's shingles, those between are of no use
     ranges = np.column_stack([low, np.maximum(high - SHINGLE, low) + 1]).reshape(-1)
     bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(a), axis=0)
+    hashed = np.empty_like(grams)
     for i, seed in enumerate(_SEEDS if len(a) else ()):
-        least = np.minimum.reduceat(grams * seed, ranges)[::2]
+        least = np.minimum.reduceat(np.multiply(grams, seed, out=hashed), ranges)[::2]
         least[short] = whole * seed
         bands[:, i // ROWS] = mix(bands[:, i // ROWS] + least)
     return bands
@@ -86,11 +87,15 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 batch.column("doc_id").take(pa.array(rows)), pa.array(a - block.offsets[rows]), pa.array(b - block.offsets[rows]), pa.array(keys.view(np.int64)),
                 pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1).view(np.int64)))], ["doc_id", "at", "end", "line", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, at long, line long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, at long, end long, line long, bands array<long>")
 
 
 def _line_texts(docs: DataFrame) -> DataFrame:
-    """The lines that start at ``places``: id (hash) and item (the line). Texts take an eighth of the room of their sets."""
+    """The lines that start at ``places``: id (hash), item (the line) and mark (the size n of its set and its parity bits).
+
+    Texts take an eighth of the room of their sets.
+    """
+    words = [f"p{k}" for k in range(PARITY_WORDS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -98,11 +103,14 @@ def _line_texts(docs: DataFrame) -> DataFrame:
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
                 raw = text.encode()
                 lines += [raw[at : end if (end := raw.find(b"\n", at)) >= 0 else None] for at in places]
-            items = pa.array(lines, pa.binary()).cast(pa.string())
-            block = Block(items)
-            yield pa.RecordBatch.from_arrays([pa.array(block.hashes(block.offsets[:-1], block.offsets[1:], fold=True).view(np.int64)), items], ["id", "item"])
+            for part in blocks([pa.RecordBatch.from_arrays([pa.array(lines, pa.binary()).cast(pa.string())], ["item"])], "item"):
+                items = part.column("item")
+                block = Block(items)
+                keys, (n, bits) = block.hashes(block.offsets[:-1], block.offsets[1:], fold=True), _parities(items, PARITY_WORDS)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), items, pa.array(n), *[pa.array(b.view(np.int64)) for b in bits.T.copy()]], ["id", "item", "n", *words])
 
-    return docs.select("text", "places").mapInArrow(run, "id long, item string")
+    found = docs.select("text", "places").mapInArrow(run, "id long, item string, n long, " + ", ".join(f"{w} long" for w in words))
+    return found.select("id", "item", F.struct("n", *words).alias("mark"))
 
 
 def _line_sets(lines: pa.Array) -> np.ndarray:
@@ -118,8 +126,13 @@ def _line_sets(lines: pa.Array) -> np.ndarray:
     return keys[np.append(True, keys[1:] != keys[:-1])]
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``texts`` with one of the ``ids``; if these are few, no other text is shuffled."""
+    return texts.join(broadcast_if_small(ids.distinct())[0], "id", "left_semi")
+
+
 def _check_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of lines whose whole sets are similar enough."""
+    """The stored ``pairs`` (a, b) of lines whose whole sets are similar enough."""
     top, bottom = SIMILARITY
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +143,7 @@ def _check_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             common = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(44)).astype(np.int64), minlength=batch.num_rows)
             yield batch.select(["a", "b"]).filter(pa.array(bottom * common >= top * (total - common)))
 
+    texts = _texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     left = pairs.join(texts.select(F.col("id").alias("a"), F.col("item").alias("x")), "a")
     return left.join(texts.select(F.col("id").alias("b"), F.col("item").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
@@ -137,22 +151,14 @@ def _check_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _parities(lines: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The size of each line's set and a row of bits, each the parity of the number of shingles that fall there."""
     keys = _line_sets(lines)
-    rows = (keys >> np.uint64(44)).astype(np.int64)
+    # sorted shingles of one word of bits stand together: a line's place and the first bits of the hash name the word
+    word = (keys >> np.uint64(45 - words.bit_length())).astype(np.int64)
+    starts = np.flatnonzero(np.diff(word, prepend=-1))
     bits = np.zeros(len(lines) * words, np.uint64)
-    np.bitwise_xor.at(bits, rows * words + (keys % np.uint64(words)).astype(np.int64), np.uint64(1) << (keys >> np.uint64(8)) % np.uint64(64))
-    return np.bincount(rows, minlength=len(lines)), bits.reshape(-1, words)
-
-
-def _marks(texts: DataFrame) -> DataFrame:
-    """Of each line its id and mark: the size n of its set and its parity bits."""
-    words = [f"p{k}" for k in range(PARITY_WORDS)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "item"):
-            n, bits = _parities(batch.column("item"), PARITY_WORDS)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n), *[pa.array(b.view(np.int64)) for b in bits.T.copy()]], ["id", "n", *words])
-
-    return texts.mapInArrow(run, "id long, n long, " + ", ".join(f"{w} long" for w in words)).select("id", F.struct("n", *words).alias("mark"))
+    if len(keys):
+        bits[word[starts]] = np.bitwise_xor.reduceat(np.uint64(1) << (keys & np.uint64(63)), starts)
+    ends = np.searchsorted(keys, np.arange(1, len(lines) + 1, dtype=np.uint64) << np.uint64(44))
+    return np.diff(ends, prepend=0), bits.reshape(-1, words)
 
 
 def _may_link(x: str, y: str) -> Column:
@@ -205,7 +211,7 @@ def _pairs_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> Dat
     apart = sizes.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"))
     apart = apart.where("groups > 1").select("key", "largest", F.ceil(F.col("n") / SLICE).cast("int").alias("slices"))
     placed = materialize(placed.join(apart, "key"), "open-lists")
-    marks = _long_marks(texts.join(placed.select(F.col("line").alias("id")).distinct(), "id", "left_semi"))
+    marks = _long_marks(_texts_of(texts, placed.select(F.col("line").alias("id"))).select("id", "item"))
     placed = placed.join(marks, "line").withColumn("slice", F.pmod(F.xxhash64("line"), "slices").cast("int"))
     # every slice of a list meets the lines outside in every slice, each two in a run of their own
     outside = F.array(F.lit(False), F.when(F.col("component") != F.col("largest"), True))
@@ -248,7 +254,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     wanted = firsts.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line")
     wanted = wanted.select("first.doc_id", "first.at").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
     texts = materialize(_line_texts(docs.select("doc_id", "text").join(broadcast_if_small(wanted)[0], "doc_id")), "line-texts")
-    marks, _ = broadcast_if_small(_marks(texts))
+    marks, _ = hint_if_small(texts.select("id", "mark"))
     marked = pairs.join(marks.select(F.col("id").alias("a"), F.col("mark").alias("a_mark")), "a").join(marks.select(F.col("id").alias("b"), F.col("mark").alias("b_mark")), "b")
     pairs = materialize(marked.where(_may_link("a_mark", "b_mark")).select("a", "b"), "line-candidates")
     links = materialize(_check_lines(pairs, texts), "line-links")

@@ -39,10 +39,17 @@ SIGNS = byte_set((0x21, 0x26), (0x28, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B,
 
 
 def mix(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over the whole 64-bit hash."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    """Spread every input bit over the whole 64-bit hash.
+
+    Getting memory for a large array takes longer than the arithmetic, so all steps share two.
+    """
+    shifted = x >> np.uint64(30)
+    x = x ^ shifted
+    for factor, bits in ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+        x *= np.uint64(factor)
+        np.right_shift(x, np.uint64(bits), out=shifted)
+        x ^= shifted
+    return x
 
 
 @lru_cache(maxsize=2)
@@ -80,6 +87,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             end = min(max(end, start + 1), n)
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +95,6 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary())
-    pa.default_memory_pool().release_unused()
     if column.null_count:
         column = column.fill_null(b"")
     _, offsets, data = column.buffers()
@@ -133,10 +140,17 @@ class Block:
         up, down = _power_tables(len(self.data) + 1)
         if fold not in self._sums:
             sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-            np.cumsum(_byte_values(fold)[self.data] * up[: len(self.data)], out=sums[1:])
+            np.take(_byte_values(fold), self.data, out=sums[1:], mode="clip")
+            sums[1:] *= up[: len(self.data)]
+            np.cumsum(sums[1:], out=sums[1:])
             self._sums[fold] = sums
         sums = self._sums[fold]
-        return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        found, other = sums[ends], sums[starts]
+        found -= other
+        found *= np.take(down, starts, out=other, mode="clip")
+        np.subtract(ends, starts, out=other.view(np.int64))
+        found += other
+        return mix(found)
 
     def per_row(self, positions_or_rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         """Count, or sum of ``weights``, per row."""
