@@ -114,7 +114,7 @@ def _parities(grams: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> tuple[p
 
 
 def _beginnings(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
-    """Of each set, its rarest elements in order (one more than a link needs), the cost of either way to find it and its rows of parity bits."""
+    """Of each set, its rarest elements in order (one more than a link needs), the number of their pairs and its rows of parity bits."""
     top, bottom = SIMILARITY
     usual = int(np.median(sketch))
     rank = np.minimum(np.maximum(sketch - usual, 0), 2**31 - 1).astype(np.int32)
@@ -128,26 +128,37 @@ def _beginnings(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
             take = np.minimum(sizes - -(-top * sizes // bottom) + 2, sizes)
             place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             chosen = order[place < take[rows]]
-            scan = np.bincount(rows[chosen], often[chosen] + 1.0, len(sizes))
             offsets = np.concatenate([[0], np.cumsum(take)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(scan), pa.array(take * (take - 1) / 2), pa.ListArray.from_arrays(pa.array(offsets), pa.array(grams[chosen].view(np.int64))), *_parities(grams, rows, sizes)],
-                                             ["id", "n", "scan", "subsets", "first", "parity", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(take * (take - 1) / 2), pa.ListArray.from_arrays(pa.array(offsets), pa.array(grams[chosen].view(np.int64))), *_parities(grams, rows, sizes)],
+                                             ["id", "n", "subsets", "first", "parity", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, n long, scan double, subsets double, first array<long>, parity array<long>, bits binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "id long, n long, subsets double, first array<long>, parity array<long>, bits binary")
 
 
 def _boundary(sets: DataFrame) -> int:
-    """Largest size of sets that are found by subsets: where the summed expected work is least."""
-    small = {r["n"]: r["d"] for r in sets.where(F.col("n") <= MOST_FOR_SUBSETS).groupBy("n").agg(F.sum(F.col("subsets") - F.col("scan")).alias("d")).collect()}
-    work = np.cumsum([0.0] + [small.get(n, 0.0) for n in range(1, MOST_FOR_SUBSETS + 1)])
+    """Largest size of sets that are found by subsets: where the summed expected work is least.
+
+    Scanning costs what the lists of single elements hold. How many documents have an element says little about
+    that: a passage found everywhere is at the beginning of hardly any set.
+    """
+    top, bottom = SIMILARITY
+    members = sets.where(top * F.col("n") <= bottom * MOST_FOR_SUBSETS).select("n", F.explode(_singles()).alias("key")).groupBy("key", "n").agg(F.count(F.lit(1)).alias("d"))
+    scans = members.join(members.groupBy("key").agg(F.sum("d").alias("members")), "key").groupBy("n").agg(F.sum(F.col("d") * F.col("members").cast("double")).alias("work"))
+    scan = dict(scans.collect())  # at most one row for each size
+    subsets = dict(sets.where(F.col("n") <= MOST_FOR_SUBSETS).groupBy("n").agg(F.sum("subsets")).collect())
+    work = np.cumsum([0.0] + [subsets.get(n, 0.0) - scan.get(n, 0.0) for n in range(1, MOST_FOR_SUBSETS + 1)])
     return int(np.argmin(work))
 
 
+def _singles() -> Column:
+    """The elements by which a set is found alone."""
+    return F.slice("first", 1, F.greatest(F.size("first") - 1, F.lit(1)))
+
+
 def _lists(sets: DataFrame, boundary: int) -> DataFrame:
     """The lists in which each set is found: key and id."""
     top, bottom = SIMILARITY
-    single = F.slice("first", 1, F.greatest(F.size("first") - 1, F.lit(1)))
-    heavy = sets.where(bottom * F.col("n") >= top * boundary).select(F.explode(single).alias("key"), "id")
+    heavy = sets.where(bottom * F.col("n") >= top * boundary).select(F.explode(_singles()).alias("key"), "id")
     light = sets.where(F.col("n") <= boundary).select(F.explode(F.expr(
         "flatten(transform(first, (x, i) -> transform(slice(first, i + 2, size(first)), y -> xxhash64(least(x, y), greatest(x, y)))))")).alias("key"), "id")
     return heavy.unionByName(light)

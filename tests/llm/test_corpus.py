@@ -48,6 +48,14 @@ def test_long_texts_are_read_only_for_near_copies(spark):
     assert {r["doc_id"]: r["component_id"] for r in ngram_join.similar_documents(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 3}
 
 
+def test_a_passage_found_everywhere_does_not_make_subsets(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [f"{words('common', 64)} {words(f'own{k}x', 100)}" for k in range(300)] + [words("common", 64)] + [words(f"short{k}x", 60) for k in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = ngram_join._beginnings(docs, ngram_join._sketch(ngram_join._summaries(docs)))
+    assert ngram_join._boundary(sets) == 0
+
+
 def test_packing_places_every_token_once(docs, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     rows = packing.pack_documents(docs, capacity=256).collect()
@@ -114,14 +122,6 @@ def test_lines_left_apart_meet_without_pairs_that_are_not_alike(spark, monkeypat
     assert [tuple(r) for r in line_dedup._pairs_apart(members, groups, texts).collect()] == [(5, 60)]
 
 
-def test_one_changed_letter_in_a_line_of_usual_length(spark):
-    line = "The museum opens at nine and closes at five on all weekdays"
-    rows = [(1, line), (2, line.replace("closes", "cl0ses")), (3, "Bring your own lunch, since the cafe is shut for the winter")]
-    got = {r["doc_id"]: r["n_cut"] for r in line_dedup.cut_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: 0, 2: 1, 3: 0}
-
-
-def test_personal_data_positions(spark, empty):
 def test_lines_are_cut_where_the_texts_are(spark):
     rows = [(1, "one line\n\nnaïve second\nthird"), (2, "\none line\nown\n third \nthird"), (3, "third\n"), (4, "one line"), (5, None), (6, "\n\nthird"), (7, "one line\nthird\nnaïve second\nß")]
     found = line_dedup.cut_lines(spark.createDataFrame(rows, "doc_id long, text string"))
@@ -131,6 +131,14 @@ def test_lines_are_cut_where_the_texts_are(spark):
     assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_one_changed_letter_in_a_line_of_usual_length(spark):
+    line = "The museum opens at nine and closes at five on all weekdays"
+    rows = [(1, line), (2, line.replace("closes", "cl0ses")), (3, "Bring your own lunch, since the cafe is shut for the winter")]
+    got = {r["doc_id"]: r["n_cut"] for r in line_dedup.cut_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 0, 2: 1, 3: 0}
+
+
+def test_personal_data_positions(spark, empty):
     text = "\u4f60 mail a.b@ex.org, call +1 (555) 010-0199 or 10.0.0.1, not 10.0.0.999; card 4111 1111 1111 1111"  # made up
     row = pii.list_personal_data(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).where("doc_id = 1").first()
     spans = [s.split(":") for s in row["base_spans"].split(",")]
