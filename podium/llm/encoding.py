@@ -61,9 +61,10 @@ class WordEncoder:
         return self._ids[take], block.per_row(rows, lengths)
 
 
-@lru_cache(maxsize=4)
 def word_bpe(path: str) -> WordEncoder:
-    """Encoder for a lower-casing ``tokenizers`` file with word ends; kept by the worker process.
+    """Encoder for a lower-casing ``tokenizers`` file with word ends.
+
+    It loads in a fraction of a second and grows by every new word, so each task makes its own.
 
     New words are joined into long texts, which encode far faster than many short ones, with a control
     character between them as a word of its own. Words that hold that character are encoded alone.

@@ -97,17 +97,20 @@ def _line_texts(docs: DataFrame) -> DataFrame:
     """
     words = [f"p{k}" for k in range(PARITY_WORDS)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             lines = []
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
                 raw = text.encode()
                 lines += [raw[at : end if (end := raw.find(b"\n", at)) >= 0 else None] for at in places]
-            for part in blocks([pa.RecordBatch.from_arrays([pa.array(lines, pa.binary()).cast(pa.string())], ["item"])], "item"):
-                items = part.column("item")
-                block = Block(items)
-                keys, (n, bits) = block.hashes(block.offsets[:-1], block.offsets[1:], fold=True), _parities(items, PARITY_WORDS)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), items, pa.array(n), *[pa.array(b.view(np.int64)) for b in bits.T.copy()]], ["id", "item", "n", *words])
+            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.binary()).cast(pa.string())], ["item"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in blocks(cut(batches), "item"):
+            items = part.column("item")
+            block = Block(items)
+            keys, (n, bits) = block.hashes(block.offsets[:-1], block.offsets[1:], fold=True), _parities(items, PARITY_WORDS)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), items, pa.array(n), *[pa.array(b.view(np.int64)) for b in bits.T.copy()]], ["id", "item", "n", *words])
 
     found = docs.select("text", "places").mapInArrow(run, "id long, item string, n long, " + ", ".join(f"{w} long" for w in words))
     return found.select("id", "item", F.struct("n", *words).alias("mark"))

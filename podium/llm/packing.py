@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.encoding import word_bpe
-from podium.llm.text import Block, blocks
+from podium.llm.text import Block, blocks, release_memory
 from podium.operators.lookup import materialize
 
 #: Tokens in a training sequence, and the id that ends a document.
@@ -47,8 +47,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        encoder = word_bpe(file)
         for batch in blocks(batches):
-            ids, sizes = word_bpe(file).encode(Block(batch.column("text")))
+            ids, sizes = encoder.encode(Block(batch.column("text")))
             ends = np.cumsum(sizes)
             ids = np.insert(ids, ends, END_ID).astype("<u4")
             sizes = sizes + 1
@@ -73,6 +74,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int
             if keep_ids:
                 columns["ids"] = pa.ListArray.from_arrays(pa.array(np.append(at, len(ids)).astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_pydict(columns)
+        # the worker goes on to other tasks, which need the room
+        del encoder
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA + (", ids array<int>" if keep_ids else ""))
 

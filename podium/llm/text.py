@@ -8,6 +8,8 @@ a null text has no bytes.
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -17,6 +19,9 @@ import pyarrow as pa
 #: Bytes of text handled at once: arrays over them stay in a core's cache. It bounds working memory, not what is read.
 BLOCK_BYTES = 150_000
 
+#: glibc has ``malloc_trim``; other C libraries do without.
+_C_LIBRARY = ctypes.CDLL(None) if os.name == "posix" else None
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
@@ -74,11 +79,15 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slice record batches so that each slice holds at most ``size`` bytes of text or one row.
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers outlive their tasks, and Arrow and the C library keep it for later."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_C_LIBRARY, "malloc_trim"):
+        _C_LIBRARY.malloc_trim(0)
 
-    Python workers outlive their tasks, so memory that Arrow keeps for later is given back at the end.
-    """
+
+def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slice record batches so that each slice holds at most ``size`` bytes of text or one row; memory is released at the end."""
     for batch in batches:
         offsets = text_buffers(batch.column(column))[1]
         start, n = 0, batch.num_rows
@@ -87,7 +96,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             end = min(max(end, start + 1), n)
             yield batch.slice(start, end - start)
             start = end
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

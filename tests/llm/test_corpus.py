@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from podium.llm import decontamination, fertility, licenses, line_dedup, ngram_join, packing, pii, placement, queries, repeated_text, toxicity
+from podium.llm.encoding import WordEncoder
 
 WORDS = [f"word{i}" for i in range(400)]
 BASE = " ".join(WORDS[:200])
@@ -74,6 +77,16 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_workers_keep_no_words_after_packing(spark, docs):
+    packing.pack_documents(docs).collect()
+
+    def count(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(isinstance(x, WordEncoder) and x._uncased for x in gc.get_objects())]})
+
+    assert {r["n"] for r in spark.range(0, 16, 1, 16).mapInArrow(count, "n long").collect()} == {0}
+
+
 def test_benchmark_windows(spark, docs, empty):
     items = spark.createDataFrame([(1, " ".join(WORDS[50:70]).upper()), (2, "One two"), (3, None), (4, "!"), (5, " ".join(WORDS[60:80])), (6, "caf\u00c9")], "item_id long, text string")
     found = {r["doc_id"]: r for r in decontamination.find_items(docs, items).collect()}
